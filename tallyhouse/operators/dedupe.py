@@ -30,37 +30,38 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
+def _group_of(keys: Sequence[str]) -> list[Column]:
+    """Grouping columns that keep every row with a null key in a group of its own.
+
+    Such a row gets its scan position as an extra key (stable for a given
+    input file split), so it never merges with another null-key row.
+    """
+    return [*map(F.col, keys), F.when(~_non_null(keys), F.monotonically_increasing_id()).alias("_row")]
+
+
 def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose (non-null) key occurs on more than one row.
 
     All copies go, identical ones too. Rows with a null key component are kept.
-    Implemented as a pre-aggregated key count and a semi join, which adaptive
-    execution can split when one key is hot; a window count would pin a hot key
-    to one task.
+    One aggregate keeps a row count and one row per key: a single scan and a
+    single shuffle, and a hot key is reduced to one partial row per task on
+    the map side.
     """
-    keyed = df.where(_non_null(keys))
-    unique = (
-        keyed.select(*keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") == 1)
-        .drop("_n")
+    grouped = df.groupBy(*_group_of(keys)).agg(
+        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*df.columns)).alias("_r")
     )
-    kept = keyed.join(unique, list(keys), "left_semi")
-    return kept.unionByName(df.where(~_non_null(keys)))
+    return grouped.where(F.col("_n") == 1).select("_r.*")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key under ``order`` (rows with a null key pass).
+    """Keep the first row of each key under ``order``; rows with a null key all stay.
 
     ``order`` must be a total order over the columns for a repeatable result.
     Planned as ``row_number() == 1``, which Spark turns into a partial group
     limit before the shuffle.
     """
-    keyed = df.where(_non_null(keys))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    first = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return first.unionByName(df.where(~_non_null(keys)))
+    w = Window.partitionBy(*_group_of(keys)).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
