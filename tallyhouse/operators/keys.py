@@ -3,7 +3,9 @@
 A global ``row_number()`` would pull every row into one task. Instead the rows
 are range-partitioned on the ordering columns, each range is numbered
 locally, and the ranges are shifted by the sizes of the ranges before them.
-The per-range counts are one row per partition, so that lookup stays tiny.
+The per-range counts are one row per partition, so that lookup stays tiny
+and is broadcast. The locally numbered rows are checkpointed (to the shared
+checkpoint folder) so that sizes and numbers come from the same ranges.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import checkpoint_root
+
 
 def assign_dense_ids(
     df: DataFrame,
@@ -28,21 +32,19 @@ def assign_dense_ids(
     such as the largest key already loaded.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_by]).withColumn(
-        "_range", F.spark_partition_id()
-    )
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = counts.select(
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from sampling; numbering and sizes must see the same
+    # ranges, so the locally numbered rows are checkpointed once and both read it.
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))).checkpoint()
+    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
         "_range",
-        (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
+        F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
-    w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    numbered = (
-        ranged.withColumn("_local", F.row_number().over(w))
-        .join(F.broadcast(offsets), "_range")
-        .withColumn(name, (base + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
-    )
+    numbered = local.join(F.broadcast(offsets), "_range").withColumn(
+        name, (base + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
     return numbered.drop("_range", "_local", "_offset")

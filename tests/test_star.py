@@ -63,3 +63,16 @@ def test_dense_ids_have_no_gaps(spark, sf001):
     d = S.run_load_dim_dates(spark, sf001)
     ids = sorted(r.date_id for r in d.select("date_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_dense_ids_on_many_shuffled_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.operators.keys import assign_dense_ids
+
+    rows = spark.range(200_000).select((F.col("id") * 7919 % 200_003).cast("string").alias("k")).repartition(13)
+    got = assign_dense_ids(rows, ["k"], "n", start_after=100, partitions=17)
+    check = got.agg(F.min("n"), F.max("n"), F.count_distinct("n"), F.count(F.lit(1))).first()
+    assert tuple(check) == (101, 200_100, 200_000, 200_000)
+    ordered = got.orderBy("k").select("n").collect()
+    assert [r.n for r in ordered] == list(range(101, 200_101))
