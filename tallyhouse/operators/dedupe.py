@@ -43,14 +43,15 @@ def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose (non-null) key occurs on more than one row.
 
     All copies go, identical ones too. Rows with a null key component are kept.
-    One aggregate keeps a row count and one row per key: a single scan and a
-    single shuffle, and a hot key is reduced to one partial row per task on
-    the map side.
+    One aggregate counts the rows of each key and keeps each column's value:
+    a single scan and a single shuffle, and a hot key is reduced to one
+    partial row per task on the map side. Only groups of one row survive, so
+    the per-column values always come from that row; keeping columns apart
+    (not as one row struct) lets Spark prune the ones a consumer never reads.
     """
-    grouped = df.groupBy(*_group_of(keys)).agg(
-        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*df.columns)).alias("_r")
-    )
-    return grouped.where(F.col("_n") == 1).select("_r.*")
+    values = [F.any_value(c).alias(c) for c in df.columns if c not in keys]
+    grouped = df.groupBy(*_group_of(keys)).agg(F.count(F.lit(1)).alias("_n"), *values)
+    return grouped.where(F.col("_n") == 1).select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
