@@ -435,3 +435,11 @@ SELECT * FROM raw_ecommerce_data ORDER BY
   city ASC NULLS LAST, state ASC NULLS LAST, region ASC NULLS LAST
 LIMIT 100
 """
+
+PAYMENT_METHOD_MIX_SQL = STAGING_CTE_SQL + """
+SELECT payment_method, count(*)::BIGINT AS lines, count(DISTINCT order_id)::BIGINT AS orders,
+       coalesce(sum(total_price), 0)::DOUBLE AS revenue,
+       coalesce(sum(total_price * (1 - discount)), 0)::DOUBLE AS net_revenue,
+       (count(*) FILTER (WHERE return_status = 'Returned'))::DOUBLE / count(*) AS return_rate
+FROM staging GROUP BY payment_method
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures as M
+from tallyhouse.plans.cleaning import staging
 from tallyhouse.sources.tables import load
 
 UNKNOWN_CUSTOMER = "Unknown"
@@ -255,6 +256,44 @@ def profit_leaderboard(fact: DataFrame, salespersons: DataFrame, n: int = 10, cf
         "rank", "salesperson_id", "salesperson_name", "profit")
 
 
+def return_rate_by_category(fact: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (year, product category): lines, returned lines, the return rate, and the
+    share of net revenue on returned lines.
+
+    Lines are first summed per (date key, product), so the fact shrinks before
+    meeting the two lookups.
+    """
+    returned = F.col("return_status") == F.lit("Returned")
+    pre = fact.groupBy("date_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(returned).alias("returned"),
+        M.net_revenue_sum().alias("n"), F.sum(F.when(returned, M.line_net())).alias("rn"))
+    joined = pre.join(date_parts(dates), "date_id", "left").join(product_categories(products), "product_id", "left")
+    per = joined.groupBy("year", "category").agg(
+        F.sum("lines").alias("lines"), F.sum("returned").alias("returned_lines"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("rn"), F.lit(0)).alias("rn"))
+    return per.select(
+        "year", "category", F.col("lines").cast("bigint"), F.col("returned_lines").cast("bigint"),
+        M.ratio(F.col("returned_lines"), F.col("lines")).alias("return_rate"),
+        M.ratio(F.col("rn"), F.col("n")).alias("returned_net_share"))
+
+
+def payment_method_mix(staging: DataFrame) -> DataFrame:
+    """Per cleaned payment method: lines, orders, revenue, net revenue and return rate.
+
+    The payment method is cleaned with the rest of the delivery but kept in no
+    warehouse table, so this reads staging.
+    """
+    returned = F.col("return_status") == F.lit("Returned")
+    per = staging.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("lines"), M.order_count().alias("orders"), M.revenue_sum().alias("r"),
+        M.net_revenue_sum().alias("n"), F.count_if(returned).alias("returned"))
+    return per.select(
+        "payment_method", F.col("lines").cast("bigint"), F.col("orders").cast("bigint"),
+        F.coalesce(F.col("r"), F.lit(0)).cast("double").alias("revenue"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("net_revenue"),
+        M.ratio(F.col("returned"), F.col("lines")).alias("return_rate"))
+
+
 # ---------------------------------------------------------------- global filters
 
 
@@ -381,6 +420,14 @@ def run_net_revenue_by_state_region(spark: SparkSession, data_dir: str) -> DataF
     return net_revenue_by_state_region(*_t(spark, data_dir, "fact_sales", "customers"))
 
 
+def run_return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_rate_by_category(*_t(spark, data_dir, "fact_sales", "dates", "products"))
+
+
+def run_payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_method_mix(staging(spark, data_dir))
+
+
 def run_sliced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliced_sales(*_t(spark, data_dir, "fact_sales", "dates", "products", "customers"), DEFAULT_SLICE)
 
@@ -545,3 +592,13 @@ _SLICED_SQL = _LINES_SQL + """
 SLICED_SALES_SQL = _SLICED_SQL + "SELECT * EXCLUDE (net, disc_amt) FROM sliced"
 
 KPI_CARDS_FILTERED_SQL = _SLICED_SQL + f"SELECT {_kpis(KPI_CARDS)} FROM (SELECT {_AGG} FROM sliced)"
+
+RETURN_RATE_BY_CATEGORY_SQL = _LINES_SQL + """
+SELECT year, category, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE return_status = 'Returned')::BIGINT AS returned_lines,
+       (count(*) FILTER (WHERE return_status = 'Returned'))::DOUBLE / count(*) AS return_rate,
+       coalesce(sum(net) FILTER (WHERE return_status = 'Returned'), 0)::DOUBLE
+         / NULLIF(coalesce(sum(net), 0)::DOUBLE, 0) AS returned_net_share
+FROM lines LEFT JOIN dp USING (date_id) LEFT JOIN pc USING (product_id)
+GROUP BY year, category
+"""

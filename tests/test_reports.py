@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.plans import reports as R
+from tallyhouse.plans.cleaning import PAYMENT_METHOD_MIX_SQL
 from tallyhouse.sources import schemas
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -32,6 +33,8 @@ CASES = [
     (R.run_net_revenue_by_state_region, R.NET_REVENUE_BY_STATE_REGION_SQL),
     (R.run_sliced_sales, R.SLICED_SALES_SQL),
     (R.run_kpi_cards_filtered, R.KPI_CARDS_FILTERED_SQL),
+    (R.run_return_rate_by_category, R.RETURN_RATE_BY_CATEGORY_SQL),
+    (R.run_payment_method_mix, PAYMENT_METHOD_MIX_SQL),
 ]
 
 
