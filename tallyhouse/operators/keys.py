@@ -48,3 +48,32 @@ def assign_dense_ids(
     numbered = local.join(F.broadcast(offsets), "_range").withColumn(
         name, (base + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
     return numbered.drop("_range", "_local", "_offset")
+
+
+def assign_dense_ids_by_bucket(
+    df: DataFrame,
+    bucket: str,
+    order_by: Sequence[str],
+    name: str,
+    start_after: Column | int = 0,
+) -> DataFrame:
+    """Dense ids when ``bucket`` is the leading ordering column and has few values.
+
+    Rows are numbered inside each bucket and shifted by the sizes of the
+    buckets before it. The size table has one row per bucket value, so it must
+    be bounded independently of the data volume (a calendar day, a month):
+    its running sum runs in one task and the table is broadcast. Everything
+    stays one lazy plan, with no sampling and no extra job.
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    sizes = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        bucket,
+        F.sum("_size").over(Window.orderBy(F.col(bucket).asc_nulls_first())
+                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+    )
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
+    base = start_after if isinstance(start_after, Column) else F.lit(start_after)
+    numbered = local.join(F.broadcast(offsets), bucket).withColumn(
+        name, (base + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
+    return numbered.drop("_local", "_offset")

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import assign_dense_ids
+from tallyhouse.operators.keys import assign_dense_ids, assign_dense_ids_by_bucket
 from tallyhouse.operators.merge import insert_missing, update_from
 from tallyhouse.plans import cleaning, star
 from tallyhouse.session import work_dir
@@ -75,7 +75,8 @@ def new_date_pairs(wh: DataFrame, staging: DataFrame) -> DataFrame:
     """Delivery date pairs the dimension lacks, numbered above its largest key."""
     pairs = staging.select("order_date", "delivery_date").distinct()
     unseen = pairs.join(_keys(wh, "order_date", "delivery_date"), ["order_date", "delivery_date"], "left_anti")
-    numbered = assign_dense_ids(unseen, ["order_date", "delivery_date"], "date_id", start_after=_largest(wh, "date_id"))
+    numbered = assign_dense_ids_by_bucket(unseen, "order_date", ["order_date", "delivery_date"], "date_id",
+                                          start_after=_largest(wh, "date_id"))
     return star.with_calendar(numbered)
 
 

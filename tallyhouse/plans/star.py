@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ordering import newest_first
 from tallyhouse.operators.dedupe import latest_per_key
-from tallyhouse.operators.keys import assign_dense_ids
+from tallyhouse.operators.keys import assign_dense_ids, assign_dense_ids_by_bucket
 from tallyhouse.plans import cleaning
 from tallyhouse.session import work_dir
 from tallyhouse.sources import schemas
@@ -86,9 +86,14 @@ def dim_salesperson(staging: DataFrame) -> DataFrame:
 
 
 def dim_dates(staging: DataFrame) -> DataFrame:
-    """One row per distinct (order date, delivery date) pair, numbered densely in date order."""
+    """One row per distinct (order date, delivery date) pair, numbered densely in date order.
+
+    Distinct order dates are bounded by the calendar, not by the data volume,
+    so the pairs are numbered per order date plus a running count of the days
+    before it.
+    """
     pairs = staging.select("order_date", "delivery_date").distinct()
-    numbered = assign_dense_ids(pairs, ["order_date", "delivery_date"], "date_id")
+    numbered = assign_dense_ids_by_bucket(pairs, "order_date", ["order_date", "delivery_date"], "date_id")
     return with_calendar(numbered)
 
 
