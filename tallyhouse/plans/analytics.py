@@ -188,12 +188,13 @@ def value_segments(staging: DataFrame) -> DataFrame:
     of the delivery. Scores are quintiles from approximate percentiles (one
     distributed aggregate); no window ever sorts all customers.
     """
-    known = _known_customers(staging)
-    as_of = staging.select(F.max("order_date")).scalar()
-    per = known.groupBy("customer_id").agg(
+    every = staging.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"), F.count_distinct("order_id").alias("frequency"),
         M.net_revenue_sum().cast("double").alias("net_revenue"))
-    per = per.withColumn("recency_days", F.datediff(as_of, F.col("last_order")))
+    # The delivery's last order date, taken from the per-customer table rather than another scan.
+    as_of = every.select(F.max("last_order")).scalar()
+    per = every.where(F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER)).withColumn(
+        "recency_days", F.datediff(as_of, F.col("last_order")))
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = per.agg(
         F.percentile_approx("recency_days", probs, 10_000).alias("r"),

@@ -294,6 +294,40 @@ def payment_method_mix(staging: DataFrame) -> DataFrame:
         M.ratio(F.col("returned"), F.col("lines")).alias("return_rate"))
 
 
+def salesperson_monthly_rank(fact: DataFrame, dates: DataFrame, salespersons: DataFrame) -> DataFrame:
+    """Each salesperson's net revenue and rank per (year, month), and the rank change from
+    the previous calendar month (null when they had no sales then).
+
+    Lines are summed per (date key, salesperson) before the date lookup. The
+    rank window is partitioned by month and the change window by salesperson,
+    so each holds at most one team or one salesperson's months.
+    """
+    pre = fact.groupBy("date_id", "salesperson_id").agg(M.net_revenue_sum().alias("n"))
+    per = pre.join(date_parts(dates), "date_id", "left").where(F.col("year").isNotNull()).groupBy(
+        "year", "month", "salesperson_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("net_d"))
+    ranked = per.withColumn("rank", F.rank().over(
+        Window.partitionBy("year", "month").orderBy(F.col("net_d").desc(), F.col("salesperson_id").asc())))
+    idx = F.col("year") * 12 + F.col("month")
+    w = Window.partitionBy("salesperson_id").orderBy(idx)
+    change = F.when(F.lag(idx).over(w) == idx - 1, F.lag("rank").over(w) - F.col("rank"))
+    return ranked.join(salesperson_names(salespersons), "salesperson_id", "left").select(
+        "year", "month", "salesperson_id", "salesperson_name", F.col("net_d").cast("double").alias("net_revenue"),
+        F.col("rank").cast("int"), change.cast("int").alias("rank_change"))
+
+
+def delivery_time_by_region(staging: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Days from order to delivery per customer region and order month: lines, mean,
+    and approximate median and 90th percentile (rank error 1/accuracy).
+    """
+    days = F.datediff("delivery_date", "order_date")
+    q = F.percentile_approx(days, [0.5, 0.9], accuracy)
+    d = F.col("order_date")
+    return staging.groupBy("region", F.year(d).alias("year"), F.month(d).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.avg(days).alias("mean_days"), q.alias("_q")).select(
+        "region", "year", "month", F.col("lines").cast("bigint"), "mean_days",
+        F.col("_q")[0].cast("int").alias("median_days"), F.col("_q")[1].cast("int").alias("p90_days"))
+
+
 # ---------------------------------------------------------------- global filters
 
 
@@ -428,6 +462,14 @@ def run_payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_method_mix(staging(spark, data_dir))
 
 
+def run_salesperson_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return salesperson_monthly_rank(*_t(spark, data_dir, "fact_sales", "dates", "salespersons"))
+
+
+def run_delivery_time_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_time_by_region(staging(spark, data_dir))
+
+
 def run_sliced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliced_sales(*_t(spark, data_dir, "fact_sales", "dates", "products", "customers"), DEFAULT_SLICE)
 
@@ -602,3 +644,17 @@ SELECT year, category, count(*)::BIGINT AS lines,
 FROM lines LEFT JOIN dp USING (date_id) LEFT JOIN pc USING (product_id)
 GROUP BY year, category
 """
+
+SALESPERSON_MONTHLY_RANK_SQL = _LINES_SQL + """
+, per AS (
+  SELECT dp.year, dp.month, salesperson_id, coalesce(sum(net), 0) AS net_d
+  FROM lines LEFT JOIN dp USING (date_id) WHERE dp.year IS NOT NULL GROUP BY 1, 2, 3
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY year, month ORDER BY net_d DESC, salesperson_id ASC) AS rnk FROM per
+)
+SELECT r.year, r.month, r.salesperson_id, sp.salesperson_name, r.net_d::DOUBLE AS net_revenue,
+       r.rnk::INTEGER AS rank, (p.rnk - r.rnk)::INTEGER AS rank_change
+FROM ranked r LEFT JOIN sp USING (salesperson_id)
+LEFT JOIN ranked p ON p.salesperson_id = r.salesperson_id AND p.year * 12 + p.month = r.year * 12 + r.month - 1
+"""

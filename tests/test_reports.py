@@ -35,6 +35,7 @@ CASES = [
     (R.run_kpi_cards_filtered, R.KPI_CARDS_FILTERED_SQL),
     (R.run_return_rate_by_category, R.RETURN_RATE_BY_CATEGORY_SQL),
     (R.run_payment_method_mix, PAYMENT_METHOD_MIX_SQL),
+    (R.run_salesperson_monthly_rank, R.SALESPERSON_MONTHLY_RANK_SQL),
 ]
 
 
@@ -86,3 +87,26 @@ def test_year_change_skips_gap_years(tiny):
     assert rows[2022].change_pct_points is None
     assert rows[2023].change_pct_points == pytest.approx(0.0 - 100 * 2.0 / 32.0)
     assert rows[None].change_pct_points is None
+
+
+def test_delivery_time_quantiles_within_one_percent_rank(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.plans.cleaning import staging
+
+    s = staging(spark, odd)
+    got = {(r.region, r.year, r.month): r for r in R.delivery_time_by_region(s).collect()}
+    days = {}
+    for r in s.select("region", F.year("order_date").alias("y"), F.month("order_date").alias("m"),
+                      F.datediff("delivery_date", "order_date").alias("d")).collect():
+        days.setdefault((r.region, r.y, r.m), []).append(r.d)
+    assert got.keys() == days.keys()
+    for k, values in days.items():
+        values.sort()
+        n = len(values)
+        assert got[k].lines == n and got[k].mean_days == pytest.approx(sum(values) / n)
+        for p, field in ((0.5, "median_days"), (0.9, "p90_days")):
+            v = getattr(got[k], field)
+            lo, hi = values.index(v), n - 1 - values[::-1].index(v)
+            target = max(0, -(-int(p * n * 1000) // 1000) - 1)
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
