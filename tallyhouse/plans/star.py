@@ -80,6 +80,24 @@ def dim_products(staging: DataFrame) -> DataFrame:
     )
 
 
+# Text of the placeholder row added for a product id the dimension lacks.
+PLACEHOLDER_PRODUCT = ("Unknown Product", "Unknown Category", "Unknown Subcategory")
+
+
+def add_placeholder_products(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """The product dimension plus a placeholder row for every non-null product id of
+    ``lines`` it lacks, so every such line finds a product. Null ids are skipped:
+    they could never satisfy the key.
+    """
+    name, category, sub_category = PLACEHOLDER_PRODUCT
+    missing = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct().join(
+        products.select("product_id").where(F.col("product_id").isNotNull()), "product_id", "left_anti")
+    placeholders = missing.select(
+        "product_id", F.lit(name).alias("product_name"), F.lit(category).alias("category"),
+        F.lit(sub_category).alias("sub_category"), F.lit(None).cast("decimal(19,4)").alias("unit_price"))
+    return products.unionByName(placeholders.select(*products.columns))
+
+
 def dim_salesperson(staging: DataFrame) -> DataFrame:
     """One row per salesperson with the name on the latest order."""
     return latest_per_key(staging, ["salesperson_id"], _latest()).select("salesperson_id", "salesperson_name")

@@ -28,8 +28,6 @@ on a cluster use the RocksDB state store provider.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions import measures as M
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.plans import cleaning
-from tallyhouse.session import work_dir
+from tallyhouse.session import path_exists, work_dir
 from tallyhouse.sources import schemas
 
 STAGING_COLUMNS = cleaning.STAGING_COLUMNS
@@ -100,8 +98,8 @@ class Outputs:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        local = path if "://" not in path else None
-        if local is not None and not os.path.exists(local.removeprefix("file:")):
+        """The table at ``path``, or an empty one before the first batch wrote it."""
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
