@@ -215,20 +215,21 @@ class CleanResult:
 
 
 def run_clean_job(
-    spark: SparkSession, raw_path: str, out_dir: str, cfg: CleanConfig = CleanConfig(), fmt: str = "parquet"
+    spark: SparkSession, raw_path: str, out_dir: str, cfg: CleanConfig = CleanConfig(), fmt: str = "parquet",
+    quarantine: bool = True,
 ) -> CleanResult:
     """Clean a raw delivery and write staging, its backup and the quarantined rows.
 
     Output folders under ``out_dir``: ``staging``, ``staging_backup`` and
-    ``quarantine``. Returns the written staging table and the raw, staging and
-    quarantined row counts.
+    (with ``quarantine``) ``quarantine``. Returns the written staging table and
+    the raw and staging row counts.
     """
     raw = read_table(spark, raw_path, schemas.RAW_SALES, "raw_ecommerce_data", fmt=fmt)
     staging_path, backup_path, quarantine_path = (f"{out_dir}/{n}" for n in ("staging", "staging_backup", "quarantine"))
     write_table(clean_sales(raw, cfg), staging_path)
     written = spark.read.parquet(staging_path)
     write_table(written, backup_path)
-    if cfg.duplicates == "drop_all":
+    if quarantine and cfg.duplicates == "drop_all":
         write_table(quarantined_rows(raw), quarantine_path)
     counts = row_loss(raw, written)
     log.info("cleaned %s: %s", raw_path, counts.first().asDict())

@@ -299,7 +299,8 @@ def build_star(spark: SparkSession, raw_path: str, root: str, cfg: StarConfig =
     run = work_dir(spark, "build_star").rsplit("/", 1)[-1]
     folder = {n: wh.data_folder(n, run) for n in ["staging", *STAR_TABLES]}
 
-    clean = cleaning.run_clean_job(spark, raw_path, f"{root}/staging/run-{run}", cleaning.CleanConfig(cfg.duplicates))
+    clean = cleaning.run_clean_job(spark, raw_path, f"{root}/staging/run-{run}", cleaning.CleanConfig(cfg.duplicates),
+                                   quarantine=False)
     staged = clean.staging
 
     written: dict[str, DataFrame] = {}

@@ -110,3 +110,16 @@ def test_delivery_time_quantiles_within_one_percent_rank(spark, odd):
             lo, hi = values.index(v), n - 1 - values[::-1].index(v)
             target = max(0, -(-int(p * n * 1000) // 1000) - 1)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_additive_measures_sum_to_the_total(spark, odd):
+    from pyspark.sql import functions as F
+
+    fact, people = (R.load(spark, odd, n) for n in ("wh_fact_sales", "wh_salespersons"))
+    rows = R.sales_kpi_table(fact, people).collect()
+    total = next(r for r in rows if r.is_total)
+    parts = [r for r in rows if not r.is_total]
+    for m in ("revenue", "net_revenue", "profit"):
+        assert sum(getattr(r, m) for r in parts) == pytest.approx(getattr(total, m), rel=1e-9)
+    # Orders are not additive: an order may span salespeople, so parts can only add up to more.
+    assert sum(r.orders for r in parts) >= total.orders == fact.select(F.count_distinct("order_id")).first()[0]

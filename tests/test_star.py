@@ -76,3 +76,10 @@ def test_dense_ids_on_many_shuffled_rows(spark):
     assert tuple(check) == (101, 200_100, 200_000, 200_000)
     ordered = got.orderBy("k").select("n").collect()
     assert [r.n for r in ordered] == list(range(101, 200_101))
+
+
+def test_fact_and_rejects_account_for_staging(spark, odd):
+    s = S._staging(spark, odd)
+    fact = S.fact_sales(s, S.dim_dates(s))
+    assert fact.count() + S.fact_rejects(s).count() == s.count()
+    assert fact.select("order_id").distinct().count() == fact.count()
