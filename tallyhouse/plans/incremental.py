@@ -84,10 +84,23 @@ def merge_dates(wh: DataFrame, staging: DataFrame) -> DataFrame:
     return wh.unionByName(new_date_pairs(wh, staging))
 
 
-def new_fact_lines(wh: DataFrame, staging: DataFrame, merged_dates: DataFrame) -> DataFrame:
-    """Delivery lines not loaded yet, keyed on the smallest merged date key of their order date."""
+def new_fact_lines(wh: DataFrame, staging: DataFrame, merged_dates: DataFrame, batch: int | None = None,
+                   batches: int = 1) -> DataFrame:
+    """Delivery lines not loaded yet, keyed on the smallest merged date key of their order date.
+
+    With ``batch``, only lines whose (order_id, product_id) hash falls in that
+    batch; the loaded keys are cut by the same hash before the anti join, so
+    each batch shuffles only its share of the existing fact.
+    """
     lines = star.fact_sales(staging, merged_dates)
-    return lines.join(_keys(wh, "order_id", "product_id"), ["order_id", "product_id"], "left_anti")
+    loaded = _keys(wh, "order_id", "product_id")
+    if batch is not None:
+        lines, loaded = lines.where(_batch_of(batches) == batch), loaded.where(_batch_of(batches) == batch)
+    return lines.join(loaded, ["order_id", "product_id"], "left_anti")
+
+
+def _batch_of(batches: int = 1):
+    return F.pmod(F.xxhash64("order_id", "product_id"), F.lit(batches))
 
 
 def merge_fact(wh: DataFrame, staging: DataFrame, merged_dates: DataFrame) -> DataFrame:
@@ -171,12 +184,10 @@ def load_delivery(
     new_dates = once(new_date_pairs(old["wh_dates"], staging), folder("wh_dates"))
     merged_dates = old["wh_dates"].unionByName(new_dates)
 
-    fresh = new_fact_lines(old["wh_fact_sales"], staging, merged_dates)
-    bucket = F.pmod(F.xxhash64("order_id", "product_id"), F.lit(fact_batches))
     fact_parts = []
     for b in range(fact_batches):
         part = folder("wh_fact_sales", f"batch-{b:04d}")
-        once(fresh.where(bucket == b), part)
+        once(new_fact_lines(old["wh_fact_sales"], staging, merged_dates, b, fact_batches), part)
         fact_parts.append(part)
     merged_fact = old["wh_fact_sales"].unionByName(spark.read.parquet(*fact_parts))
     once(new_locations(old["wh_locations"], merged_fact, staging), folder("wh_locations"))
@@ -230,12 +241,11 @@ def restartable_fact_load(spark: SparkSession, raw_path: str, wh: Warehouse, run
         staging = once(cleaning.clean_sales(raw), wh.data_folder("staging", run_id))
         old_dates, old_fact = wh.table("wh_dates", start), wh.table("wh_fact_sales", start)
         new_dates = once(new_date_pairs(old_dates, staging), wh.data_folder("wh_dates", run_id))
-        fresh = new_fact_lines(old_fact, staging, old_dates.unionByName(new_dates))
-        bucket = F.pmod(F.xxhash64("order_id", "product_id"), F.lit(batches))
+        merged_dates = old_dates.unionByName(new_dates)
         parts = []
         for b in range(batches):
             part = wh.data_folder("wh_fact_sales", run_id, f"batch-{b:04d}")
-            once(fresh.where(bucket == b), part)
+            once(new_fact_lines(old_fact, staging, merged_dates, b, batches), part)
             parts.append(part)
         wh.publish({
             "wh_dates": base["wh_dates"] + [wh.data_folder("wh_dates", run_id)],
