@@ -154,14 +154,20 @@ def fact_rejects(staging: DataFrame) -> DataFrame:
     return staging.where(F.col("order_id").isNull() | F.col("product_id").isNull())
 
 
-def dim_locations(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """One location per customer with sales, geography from the customer dimension.
+def dim_locations(fact: DataFrame, customers: DataFrame, mode: str = "from_customers") -> DataFrame:
+    """One location per customer with sales.
 
-    Missing geography (no customer row, or a null value) becomes 'Unknown';
-    there is no source for the country, so it is always 'Unknown'.
+    ``mode='from_customers'`` takes city, state and region from the customer
+    dimension, with missing geography (no customer row, or a null value) as
+    'Unknown'; ``'placeholder'`` gives every customer 'Unknown' everywhere.
+    There is no source for the country, so it is always 'Unknown'.
     """
+    if mode not in ("from_customers", "placeholder"):
+        raise ValueError(f"unknown locations mode {mode!r}")
     buyers = fact.select("customer_id").distinct()
     geo = customers.select("customer_id", "city", "state", "region")
+    if mode == "placeholder":
+        geo = geo.where(F.lit(False))
     placed = buyers.join(geo, "customer_id", "left").select(
         "customer_id",
         *[F.coalesce(F.col(c), F.lit(UNKNOWN_PLACE)).alias(c) for c in ("city", "state")],
@@ -263,12 +269,25 @@ def require_clean_keys(tables: dict[str, DataFrame]) -> None:
 
 @dataclass(frozen=True)
 class StarConfig:
+    """Switches of the load.
+
+    ``duplicates``: see ``cleaning.CleanConfig``. ``date_key``: 'order_date'
+    or 'pair' (see ``fact_sales``). ``latest_order_only``: build everything
+    from each customer's latest staging row only, as the original preparation
+    script ended up doing; off by default because it leaves one order per
+    customer. ``locations``: 'from_customers' or 'placeholder'.
+    """
+
     duplicates: str = "drop_all"
     date_key: str = "order_date"
+    latest_order_only: bool = False
+    locations: str = "from_customers"
 
 
 def star_tables(staging: DataFrame, cfg: StarConfig = StarConfig()) -> dict[str, DataFrame]:
     """Every star table as a lazy DataFrame over ``staging`` (no writes)."""
+    if cfg.latest_order_only:
+        staging = cleaning.latest_order_per_customer(staging)
     customers = dim_customers(staging)
     dates = dim_dates(staging)
     fact = fact_sales(staging, dates, cfg.date_key)
@@ -279,7 +298,7 @@ def star_tables(staging: DataFrame, cfg: StarConfig = StarConfig()) -> dict[str,
         "dim_dates": dates,
         "fact_sales": fact,
         "fact_load_rejects": fact_rejects(staging),
-        "dim_locations": dim_locations(fact, customers),
+        "dim_locations": dim_locations(fact, customers, cfg.locations),
         "publish_cleaned_sales": cleaned_sales(fact),
     }
 
@@ -301,7 +320,7 @@ def build_star(spark: SparkSession, raw_path: str, root: str, cfg: StarConfig =
 
     clean = cleaning.run_clean_job(spark, raw_path, f"{root}/staging/run-{run}", cleaning.CleanConfig(cfg.duplicates),
                                    quarantine=False)
-    staged = clean.staging
+    staged = cleaning.latest_order_per_customer(clean.staging) if cfg.latest_order_only else clean.staging
 
     written: dict[str, DataFrame] = {}
 
@@ -316,7 +335,7 @@ def build_star(spark: SparkSession, raw_path: str, root: str, cfg: StarConfig =
     dates = put("dim_dates", dim_dates(staged))
     fact = put("fact_sales", fact_sales(staged, dates, cfg.date_key))
     put("fact_load_rejects", fact_rejects(staged))
-    put("dim_locations", dim_locations(fact, customers))
+    put("dim_locations", dim_locations(fact, customers, cfg.locations))
     put("publish_cleaned_sales", cleaned_sales(fact))
 
     require_clean_keys(written)

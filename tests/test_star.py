@@ -83,3 +83,18 @@ def test_fact_and_rejects_account_for_staging(spark, odd):
     fact = S.fact_sales(s, S.dim_dates(s))
     assert fact.count() + S.fact_rejects(s).count() == s.count()
     assert fact.select("order_id").distinct().count() == fact.count()
+
+
+def test_star_switches(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    s = S._staging(spark, sf0001)
+    latest = S.star_tables(s, S.StarConfig(latest_order_only=True))
+    fact = latest["fact_sales"]
+    assert fact.groupBy("customer_id").count().where("count > 1").count() == 0
+    placeholder = S.star_tables(s, S.StarConfig(locations="placeholder"))["dim_locations"]
+    assert placeholder.where((F.col("city") != "Unknown") | (F.col("region") != "Unknown")).count() == 0
+    pair = S.star_tables(s, S.StarConfig(date_key="pair"))
+    wrong = pair["fact_sales"].join(pair["dim_dates"], "date_id").join(
+        s.select("order_id", F.col("delivery_date").alias("own")), "order_id").where("delivery_date != own")
+    assert wrong.count() == 0
