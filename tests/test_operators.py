@@ -73,3 +73,22 @@ def test_plans_stay_in_the_jvm(spark, sf001, job):
 def test_dedupe_reduces_on_the_map_side(spark, sf001):
     plan = _plan(cleaning.staging(spark, sf001))
     assert "partial_count" in plan
+
+
+def _all_queries():
+    from tallyhouse.plans import analytics, incremental
+
+    skip = {"run_return_risk_model", "run_customer_identity_clusters", "run_build_star_schema",
+            "run_incremental_warehouse_load", "run_restartable_fact_load", "run_clean_raw_sales",
+            "run_clean_raw_sales_keep_first", "run_quarantine_raw_rows", "run_clean_job"}
+    for module in (cleaning, star, audits, reports, incremental, analytics):
+        for name in sorted(dir(module)):
+            if name.startswith("run_") and name not in skip:
+                yield getattr(module, name)
+
+
+@pytest.mark.parametrize("job", list(_all_queries()), ids=lambda f: f"{f.__module__.rsplit('.', 1)[-1]}.{f.__name__}")
+def test_no_pairs_and_no_python_in_plans(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "FlatMapGroupsInPandas"):
+        assert bad not in plan, bad
