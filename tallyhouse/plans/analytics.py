@@ -359,7 +359,7 @@ def run_approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity_clusters(cleaning.staging(spark, data_dir))
+    return identity_clusters(cleaning.staged(spark, data_dir))
 
 
 def run_customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +375,7 @@ def run_monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return return_risk(cleaning.staging(spark, data_dir))
+    return return_risk(cleaning.staged(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -273,7 +273,7 @@ def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = cleaning.staging(spark, data_dir)
+    s = cleaning.staged(spark, data_dir)
     t = warehouse(spark, data_dir, ["wh_customers", "wh_products", "wh_salespersons"])
     return _union([
         missing_keys(s, t["wh_customers"], "customer_id", "customer_id", "customers"),

@@ -206,6 +206,18 @@ def staging(spark: SparkSession, data_dir: str, cfg: CleanConfig = CleanConfig()
     return clean_sales(raw_sales(spark, data_dir), cfg)
 
 
+def staged(spark: SparkSession, data_dir: str, cfg: CleanConfig = CleanConfig()) -> DataFrame:
+    """Staging written once to a new folder under the shared work folder, read back.
+
+    For jobs that read staging more than once: the raw scan and the dedupe
+    shuffle then run once instead of once per use, later reads are parallel
+    and column-pruned, and the written copy cuts the lineage.
+    """
+    path = f"{work_dir(spark, 'staging')}/staging"
+    write_table(staging(spark, data_dir, cfg), path)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class CleanResult:
     staging: DataFrame

@@ -259,7 +259,7 @@ def restartable_fact_load(spark: SparkSession, raw_path: str, wh: Warehouse, run
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    staging = cleaning.staging(spark, data_dir)
+    staging = cleaning.staged(spark, data_dir)
     wh = {n: load(spark, data_dir, n) for n in WAREHOUSE_TABLES}
     return staging, wh
 

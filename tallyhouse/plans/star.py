@@ -379,12 +379,12 @@ def run_load_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staging(spark, data_dir)
+    s = cleaning.staged(spark, data_dir)
     return fact_sales(s, dim_dates(s))
 
 
 def run_load_fact_sales_pair_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staging(spark, data_dir)
+    s = cleaning.staged(spark, data_dir)
     return fact_sales(s, dim_dates(s), date_key="pair")
 
 
@@ -393,22 +393,22 @@ def run_fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staging(spark, data_dir)
+    s = cleaning.staged(spark, data_dir)
     return dim_locations(fact_sales(s, dim_dates(s)), dim_customers(s))
 
 
 def run_publish_cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staging(spark, data_dir)
+    s = cleaning.staged(spark, data_dir)
     return cleaned_sales(fact_sales(s, dim_dates(s)))
 
 
 def run_audit_wrong_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staging(spark, data_dir)
+    s = cleaning.staged(spark, data_dir)
     return wrong_delivery_dates(s, dim_dates(s))
 
 
 def run_audit_date_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staging(spark, data_dir)
+    s = cleaning.staged(spark, data_dir)
     return date_join_fanout(s, dim_dates(s))
 
 
