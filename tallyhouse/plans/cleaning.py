@@ -209,9 +209,11 @@ def staging(spark: SparkSession, data_dir: str, cfg: CleanConfig = CleanConfig()
 def staged(spark: SparkSession, data_dir: str, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Staging written once to a new folder under the shared work folder, read back.
 
-    For jobs that read staging more than once: the raw scan and the dedupe
-    shuffle then run once instead of once per use, later reads are parallel
-    and column-pruned, and the written copy cuts the lineage.
+    For jobs that read staging many times (the merges, iterative clustering,
+    model training): the raw scan and the dedupe shuffle then run once instead
+    of once per use, later reads are parallel and column-pruned, and the
+    written copy cuts the lineage. Jobs with two light uses stay one lazy plan,
+    where writing every column costs more than the repeated pass.
     """
     path = f"{work_dir(spark, 'staging')}/staging"
     write_table(staging(spark, data_dir, cfg), path)
