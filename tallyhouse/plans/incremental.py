@@ -258,8 +258,9 @@ def restartable_fact_load(spark: SparkSession, raw_path: str, wh: Warehouse, run
 # ---------------------------------------------------------------- queries over a data folder
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    staging = cleaning.staged(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, written: bool = False):
+    """Staging (lazy, or written once when ``written``) and the warehouse tables."""
+    staging = cleaning.staged(spark, data_dir) if written else cleaning.staging(spark, data_dir)
     wh = {n: load(spark, data_dir, n) for n in WAREHOUSE_TABLES}
     return staging, wh
 
@@ -290,7 +291,7 @@ def run_merge_fact_into_warehouse(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_merge_locations_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    staging, wh = _inputs(spark, data_dir)
+    staging, wh = _inputs(spark, data_dir, written=True)
     merged_fact = merge_fact(wh["wh_fact_sales"], staging, merge_dates(wh["wh_dates"], staging))
     return merge_locations(wh["wh_locations"], merged_fact, staging)
 
