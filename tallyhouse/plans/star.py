@@ -273,9 +273,9 @@ class StarConfig:
 
     ``duplicates``: see ``cleaning.CleanConfig``. ``date_key``: 'order_date'
     or 'pair' (see ``fact_sales``). ``latest_order_only``: build everything
-    from each customer's latest staging row only, as the original preparation
-    script ended up doing; off by default because it leaves one order per
-    customer. ``locations``: 'from_customers' or 'placeholder'.
+    from each customer's latest staging row only (one order per customer),
+    for comparison with loads that pruned staging that way; off by default.
+    ``locations``: 'from_customers' or 'placeholder'.
     """
 
     duplicates: str = "drop_all"
