@@ -15,7 +15,6 @@ iteration of the clustering, which moves no rows to the driver.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -25,12 +24,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import measures as M
 from tallyhouse.functions.dates import month_index
 from tallyhouse.functions.text import standardize
+from tallyhouse.operators.components import connected_components
 from tallyhouse.plans import cleaning
-from tallyhouse.session import checkpoint_root
 from tallyhouse.sources.tables import load
 
-log = logging.getLogger("tallyhouse")
-
 UNKNOWN_CUSTOMER = "Unknown"
 
 
@@ -98,39 +95,6 @@ def identity_links(staging: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    ``nodes``: column ``node``; ``links``: (node, key), where nodes sharing a
-    key are connected. Each round gives every key the smallest label of its
-    nodes and every node the smallest label of its keys, then jumps each label
-    to its own label (pointer jumping), so chains shrink fast. No pair of
-    nodes is ever materialized. The state is checkpointed every round to the
-    shared checkpoint folder, which bounds lineage and survives lost
-    executors; the loop stops when no label changes.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    links = links.select("node", "key").checkpoint()
-    for i in range(max_rounds):
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("klabel"))
-        stepped = labels.join(via_keys, "node", "left").select(
-            "node", F.least("label", F.coalesce("klabel", "label")).alias("label"))
-        jumped = stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-            .alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            log.info("components settled after %d rounds", i + 1)
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def identity_clusters(staging: DataFrame) -> DataFrame:
     """Customer ids linked by identical normalized name and city, as clusters."""
     nodes = staging.where(~F.col("customer_id").eqNullSafe(UNKNOWN_CUSTOMER) & F.col("customer_id").isNotNull()) \

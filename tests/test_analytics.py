@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.components import connected_components
 from tallyhouse.plans import analytics as N
 from tallyhouse.plans import cleaning
 from tests.compare import assert_same
@@ -81,7 +82,7 @@ def test_components_follow_chains(spark):
         [("d", "k1"), ("c", "k1"), ("c", "k2"), ("b", "k2"), ("b", "k3"), ("a", "k3"), ("x", "k9"), ("y", "k9")],
         "node string, key string")
     nodes = spark.createDataFrame([(n,) for n in "abcdxyz"], "node string")
-    got = {r.node: r.label for r in N.connected_components(nodes, links).collect()}
+    got = {r.node: r.label for r in connected_components(nodes, links).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x", "z": "z"}
 
 
@@ -108,7 +109,7 @@ def test_components_match_union_find_on_random_graph(spark):
     for n in nodes:
         want.setdefault(find(n), []).append(n)
     want_label = {n: min(group) for group in want.values() for n in group}
-    got = N.connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                  spark.createDataFrame(links, "node string, key string"))
     assert {r.node: r.label for r in got.collect()} == want_label
 
