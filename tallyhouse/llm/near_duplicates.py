@@ -22,7 +22,6 @@ The surviving entries are computed exactly, in batches, from the full rows.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,8 +34,10 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.session import work_dir
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS = 64
-_HUBS = 3
+_BLOCKS = 32
+_SMALL = 500_000  # rows of two numbers that may be broadcast
+# Each hub of a column is the row whose number comes first under another mask.
+_HUB_MASKS = (0, 0x5555555555555555, 0x3C96A5F00F69C33C)
 
 
 def ngram_row(text: str | None, width: int) -> np.ndarray:
@@ -61,6 +62,11 @@ def ngram_row(text: str | None, width: int) -> np.ndarray:
     return np.unique(columns)
 
 
+def row_number(columns: np.ndarray) -> int:
+    """64-bit number of a row, equal for equal sets of columns."""
+    return xxhash.xxh3_64_intdigest(columns.tobytes()) - (1 << 63)
+
+
 def _map_rows(docs: DataFrame, schema: str, make, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``make(list of texts, batch)`` to the batches of ``docs``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,30 +95,30 @@ def frequent_columns(docs: DataFrame, width: int, most: int = 100_000) -> dict[i
 
 
 def build_rows(docs: DataFrame, width: int, percent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document: ``doc_id``, ``row`` (digest of its n-gram set), ``size``, block sizes and leading columns."""
+    """Per document: ``doc_id``, ``row`` (number of its n-gram set), ``size``, block sizes and leading columns."""
     known = np.array(sorted(frequent), np.int64).view(np.uint64)
     known = np.sort(known)
     weight = np.array([frequent[int(c)] for c in known.view(np.int64)], np.int64)
 
     def make(texts: list[str | None], _: pa.RecordBatch) -> dict:
-        digests, sizes, blocks, leading = [], [], [], []
+        numbers, sizes, blocks, leading = [], [], [], []
         for text in texts:
             columns = ngram_row(text, width)
             size = len(columns)
             sizes.append(size)
-            digests.append(hashlib.blake2b(columns.tobytes(), digest_size=16).digest())
-            blocks.append(np.bincount((columns >> np.uint64(58)).astype(np.int64), minlength=_BLOCKS).astype(np.int32))
+            numbers.append(row_number(columns))
+            blocks.append(np.bincount((columns >> np.uint64(59)).astype(np.int64), minlength=_BLOCKS).astype(np.int32))
             if len(known):
                 at = np.minimum(np.searchsorted(known, columns), len(known) - 1)
                 order = np.lexsort((columns, np.where(known[at] == columns, weight[at], 0)))
                 columns = columns[order]
             keep = size - (size * percent + 99) // 100 + 1 if size else 0
             leading.append(columns[:keep].view(np.int64))
-        return {"row": pa.array(digests, pa.binary()), "size": pa.array(sizes, pa.int64()),
+        return {"row": pa.array(numbers, pa.int64()), "size": pa.array(sizes, pa.int64()),
                 "blocks": pa.array(blocks, pa.list_(pa.int32())), "leading": pa.array(leading, pa.list_(pa.int64()))}
 
     return _map_rows(docs.select("doc_id", "text"),
-                     "doc_id bigint, row binary, size bigint, blocks array<int>, leading array<bigint>", make, ("doc_id",))
+                     "doc_id bigint, row bigint, size bigint, blocks array<int>, leading array<bigint>", make, ("doc_id",))
 
 
 def _can_reach(percent: int) -> Column:
@@ -124,24 +130,27 @@ def _can_reach(percent: int) -> Column:
 
 
 def exact_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b) of row digests, those with enough overlap, computed from the full rows."""
+    """Of the pairs (a, b) of row numbers, those with enough overlap, computed from the full rows."""
     folder = work_dir(pairs.sparkSession, "ngram-rows")
     needed = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("row"), F.col("a_doc").alias("doc_id")),
                                             F.struct(F.col("b").alias("row"), F.col("b_doc").alias("doc_id"))))
                           .alias("x")).select("x.*").distinct()
+    needed.write.parquet(f"{folder}/needed")
+    needed = pairs.sparkSession.read.schema("row bigint, doc_id bigint").parquet(f"{folder}/needed")
+    if needed.count() <= _SMALL:  # few enough ids to send along, which spares shuffling the texts
+        needed = F.broadcast(needed)
 
     def columns(texts: list[str | None], batch: pa.RecordBatch) -> dict:
         rows = [ngram_row(t, width) for t in texts]
-        same = [hashlib.blake2b(r.tobytes(), digest_size=16).digest() == want
-                for r, want in zip(rows, batch.column("row").to_pylist(), strict=True)]
-        return {"columns": pa.array([r.tobytes() if s else None for r, s in zip(rows, same, strict=True)], pa.binary())}
+        return {"columns": pa.array([r.tobytes() if row_number(r) == want else None for r, want in
+                                     zip(rows, batch.column("row").to_pylist(), strict=True)], pa.binary())}
 
     texts = docs.withColumnRenamed("doc_id", "_id").join(needed, F.col("_id").eqNullSafe(F.col("doc_id"))) \
         .select("row", "text")
-    # Repeated ids may hold other texts; a row's own text is the one with its digest.
-    _map_rows(texts, "row binary, columns binary", columns, ("row",)).where("columns is not null") \
-        .dropDuplicates(["row"]).write.parquet(folder)
-    rows = pairs.sparkSession.read.schema("row binary, columns binary").parquet(folder)
+    # Repeated ids may hold other texts; a row's own text is the one with its number.
+    _map_rows(texts, "row bigint, columns binary", columns, ("row",)).where("columns is not null") \
+        .dropDuplicates(["row"]).write.parquet(f"{folder}/rows")
+    rows = pairs.sparkSession.read.schema("row bigint, columns binary").parquet(f"{folder}/rows")
     both = pairs.select("a", "b") \
         .join(rows.select(F.col("row").alias("a"), F.col("columns").alias("a_columns")), "a") \
         .join(rows.select(F.col("row").alias("b"), F.col("columns").alias("b_columns")), "b")
@@ -157,7 +166,7 @@ def exact_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) ->
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]) \
                 .filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(product, "a binary, b binary")
+    return both.mapInArrow(product, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -178,19 +187,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     build_rows(docs, width, percent, frequent_columns(docs, width)).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
-    merged = rows.where("size > 0").groupBy("row").agg(F.min("doc_id").alias("doc_id"))
-    # One entry per distinct row and leading column; columns with a single row can't link anything.
-    entries = rows.where("size > 0").select("row", F.explode("leading").alias("column")).distinct()
-    hubs = [F.min(F.struct(F.xxhash64("row", F.lit(k)), "row"))["row"].alias(f"hub{k}") for k in range(_HUBS)]
-    shared = entries.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("row").cast("decimal(38,0)"))
-                                           .alias("members"), *hubs).where("n > 1")
+    rows.where("size > 0").groupBy("row").agg(
+        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "blocks", "leading")]) \
+        .write.parquet(f"{folder}/facts")
+    facts = spark.read.parquet(f"{folder}/facts")  # one entry per distinct row
+    entries = facts.select("row", F.explode("leading").alias("column"))
+    # Most columns have a single row and can't link anything.
+    shared = entries.groupBy("column").count().where("count > 1").select("column")
+    entries.join(shared, "column").write.parquet(f"{folder}/shared")
+    entries = spark.read.schema("column bigint, row bigint").parquet(f"{folder}/shared")
+    names = [f"hub{k}" for k in range(len(_HUB_MASKS))]
+    hubs = entries.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("members"),
+        *[F.min(F.col("row").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)).alias(h) for h, m in zip(names, _HUB_MASKS)])
     # Columns with the same rows repeat the same comparisons: one of them stands for all.
-    shared = shared.groupBy("n", "members").agg(F.min_by(F.struct("column", *[f"hub{k}" for k in range(_HUBS)]),
-                                                         "column").alias("x")).select("n", "x.*")
-    entries.join(shared, "column").write.parquet(f"{folder}/entries")
+    hubs = hubs.groupBy("n", "members", *names).agg(F.min("column").alias("column"))
+    entries.join(hubs, "column").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
-    facts = rows.where("size > 0").groupBy("row").agg(F.min("doc_id").alias("doc"), F.first("size").alias("size"),
-                                                      F.first("blocks").alias("blocks"))
 
     def described(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
@@ -202,14 +215,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     def pairs_of(left: Column, right: Column) -> list[Column]:
         return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
-    to_hubs = entries.select("row", F.explode(F.array(*[f"hub{k}" for k in range(_HUBS)])).alias("hub")) \
+    to_hubs = entries.select("row", F.explode(F.array(*names)).alias("hub")) \
         .where("row != hub").select(*pairs_of(F.col("row"), F.col("hub"))).distinct()
     described(to_hubs).write.parquet(f"{folder}/hub_pairs")
     exact_links(spark.read.parquet(f"{folder}/hub_pairs"), docs, width, percent).write.parquet(f"{folder}/links0")
     links = spark.read.parquet(f"{folder}/links0")
     grown = _components(links)
 
-    # With up to three more rows than hubs every pair was compared; otherwise finish what is still apart.
+    # In a column of two rows the only pair has been compared; elsewhere compare what is still apart.
     open_entries = entries.where(F.col("n") > 2).join(grown, "row", "left") \
         .select("column", "row", F.coalesce("component", "row").alias("component"))
     apart = open_entries.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
@@ -223,9 +236,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     exact_links(spark.read.parquet(f"{folder}/rest_pairs"), docs, width, percent).write.parquet(f"{folder}/links1")
     grown = _components(links.unionByName(spark.read.parquet(f"{folder}/links1")))
 
-    named = merged.join(grown, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(names, "component").select("row", "component_id")
+    named = facts.select("row", "doc").join(grown, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    smallest = named.groupBy("component").agg(F.min("doc").alias("component_id"))
+    named = named.join(smallest, "component").select("row", "component_id")
     return rows.select("doc_id", "size", "row").join(named, "row", "left").select(
         F.col("doc_id").alias(id_col), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
