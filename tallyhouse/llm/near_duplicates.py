@@ -9,9 +9,9 @@ entries that can reach the threshold are ever computed:
   Jaccard similarity t share at least t times the larger size, so they must
   meet among the first ``size - ceil(t * size) + 1`` columns of a common order.
   Frequent columns come last in that order.
-* Columns fall into blocks, and rows carry their sizes per block. The overlap
-  is at most the sum of the smaller block sizes, which discards most pairs
-  before their rows are fetched.
+* The shared ones among these leading columns, together with the sizes of the
+  rows, bound the overlap from above. That discards nearly all pairs of
+  unrelated documents before their full rows are fetched.
 * A column with many documents is not expanded into pairs. Its rows are first
   compared with a few hub rows of that column; groups of near copies grow
   together through the hubs, and only rows that are still in different
@@ -34,7 +34,6 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.session import work_dir
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS = 32
 _SMALL = 500_000  # rows of two numbers that may be broadcast
 # Each hub of a column is the row whose number comes first under another mask.
 _HUB_MASKS = (0, 0x5555555555555555, 0x3C96A5F00F69C33C)
@@ -95,38 +94,50 @@ def frequent_columns(docs: DataFrame, width: int, most: int = 100_000) -> dict[i
 
 
 def build_rows(docs: DataFrame, width: int, percent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document: ``doc_id``, ``row`` (number of its n-gram set), ``size``, block sizes and leading columns."""
-    known = np.array(sorted(frequent), np.int64).view(np.uint64)
-    known = np.sort(known)
-    weight = np.array([frequent[int(c)] for c in known.view(np.int64)], np.int64)
+    """Per document: ``doc_id``, ``row`` (number of its n-gram set), ``size`` and its sorted ``leading`` columns.
+
+    A leading column is written as its place in the common order: the top byte
+    grows with the column's frequency, the rest comes from its number.
+    """
+    known = np.sort(np.array(list(frequent), np.int64).view(np.uint64))
+    rank = np.array([1 + int(frequent[int(c)]).bit_length() for c in known.view(np.int64)], np.uint64)
 
     def make(texts: list[str | None], _: pa.RecordBatch) -> dict:
-        numbers, sizes, blocks, leading = [], [], [], []
+        numbers, sizes, leading = [], [], []
         for text in texts:
             columns = ngram_row(text, width)
-            size = len(columns)
-            sizes.append(size)
+            sizes.append(len(columns))
             numbers.append(row_number(columns))
-            blocks.append(np.bincount((columns >> np.uint64(59)).astype(np.int64), minlength=_BLOCKS).astype(np.int32))
-            if len(known):
+            order = columns >> np.uint64(8)
+            if len(known) and len(columns):
                 at = np.minimum(np.searchsorted(known, columns), len(known) - 1)
-                order = np.lexsort((columns, np.where(known[at] == columns, weight[at], 0)))
-                columns = columns[order]
-            keep = size - (size * percent + 99) // 100 + 1 if size else 0
-            leading.append(columns[:keep].view(np.int64))
+                order |= np.where(known[at] == columns, rank[at], np.uint64(0)) << np.uint64(56)
+                order.sort()
+            leading.append(order[:leading_columns(len(columns), percent)].view(np.int64))
         return {"row": pa.array(numbers, pa.int64()), "size": pa.array(sizes, pa.int64()),
-                "blocks": pa.array(blocks, pa.list_(pa.int32())), "leading": pa.array(leading, pa.list_(pa.int64()))}
+                "leading": pa.array(leading, pa.list_(pa.int64()))}
+
+    return _map_rows(docs.select("doc_id", "text"), "doc_id bigint, row bigint, size bigint, leading array<bigint>",
+                     make, ("doc_id",))
+
 
-    return _map_rows(docs.select("doc_id", "text"),
-                     "doc_id bigint, row bigint, size bigint, blocks array<int>, leading array<bigint>", make, ("doc_id",))
+def leading_columns(size: int, percent: int) -> int:
+    """How many first columns two rows must meet in to be similar enough."""
+    return size - (size * percent + 99) // 100 + 1 if size else 0
 
 
 def _can_reach(percent: int) -> Column:
-    """Whether the block sizes of rows a and b leave room for the wanted overlap."""
-    most = F.aggregate(F.zip_with("a_blocks", "b_blocks", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    total = F.col("a_size") + F.col("b_size")
+    """Whether rows a and b can have the wanted overlap.
+
+    The row whose leading columns end first can't meet the other one in any
+    leading column that isn't shared, so its overlap is at most the shared ones
+    and everything behind the leading ones.
+    """
+    shared = F.size(F.array_intersect("a_shared", "b_shared"))
+    first = F.col("a_last") <= F.col("b_last")
+    most = shared + F.when(first, F.col("a_size") - F.col("a_leads")).otherwise(F.col("b_size") - F.col("b_leads"))
     return ((F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-            & (most * (100 + percent) >= total * percent))
+            & (most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent))
 
 
 def exact_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -188,7 +199,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     rows = spark.read.parquet(f"{folder}/rows")
 
     rows.where("size > 0").groupBy("row").agg(
-        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "blocks", "leading")]) \
+        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "leading")]) \
         .write.parquet(f"{folder}/facts")
     facts = spark.read.parquet(f"{folder}/facts")  # one entry per distinct row
     entries = facts.select("row", F.explode("leading").alias("column"))
@@ -205,11 +216,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     entries.join(hubs, "column").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
+    bounds = facts.select("row", "doc", "size", F.size("leading").alias("leads"), F.element_at("leading", -1).alias("last")) \
+        .join(spark.read.schema("column bigint, row bigint").parquet(f"{folder}/shared").groupBy("row")
+              .agg(F.collect_list("column").alias("shared")), "row")  # at most a document's own leading columns
+
     def described(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(facts.select(F.col("row").alias(side), F.col("doc").alias(f"{side}_doc"),
-                                            F.col("size").alias(f"{side}_size"),
-                                            F.col("blocks").alias(f"{side}_blocks")), side)
+            pairs = pairs.join(bounds.select(F.col("row").alias(side), *[
+                F.col(c).alias(f"{side}_{c}") for c in ("doc", "size", "leads", "last", "shared")]), side)
         return pairs.where(_can_reach(percent)).select("a", "b", "a_doc", "b_doc")
 
     def pairs_of(left: Column, right: Column) -> list[Column]:
