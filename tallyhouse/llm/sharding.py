@@ -52,20 +52,22 @@ def assign_shards(docs: DataFrame, dimensions: list[str], weight: str, depth: in
     table stays empty.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.withColumn("shard", F.lit(0)).withColumn("_spread", F.pmod(F.xxhash64(key), F.lit(_SPREAD)))
+    docs = docs.withColumn("shard", F.lit(0))
     whole = docs.agg(*[f(d).alias(f"{f.__name__}{i}") for i, d in enumerate(dimensions) for f in (F.min, F.max)]).first()
     scale = [max(1, (whole[f"max{i}"] or 0) - (whole[f"min{i}"] or 0)) for i in range(len(dimensions))]
-    for _ in range(depth):
+    for level in range(depth):
+        # A hash of its own for every level: copies divided once are evenly spread again.
+        spread = F.pmod(F.xxhash64(F.lit(level), key), F.lit(_SPREAD))
         cells = _widest(docs, dimensions, weight, scale)
         _find_cuts(docs, dimensions, weight, cells, tolerance)
         upper = F.lit(False)
         for c in cells:
             value = F.col(dimensions[c.dimension])
-            above = value > c.low if c.spread < 0 else (value > c.low) | ((value == c.low) & (F.col("_spread") >= c.spread))
+            above = value > c.low if c.spread < 0 else (value > c.low) | ((value == c.low) & (spread >= c.spread))
             upper = F.when(F.col("shard") == c.node, above).otherwise(upper)
         # Written down at every level, else each level would repeat the expressions of all before it.
         docs = docs.withColumn("shard", F.col("shard") * 2 + upper.cast("int")).checkpoint()
-    return docs.drop("_spread")
+    return docs
 
 
 def _widest(docs: DataFrame, dimensions: list[str], weight: str, scale: list[int]) -> list[_Cell]:
