@@ -180,14 +180,17 @@ def value_segments(staging: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- forecast
 
 
+_NO_CATEGORY = "\0"  # stands for null, which joins can't match
+
+
 @dataclass(frozen=True)
 class ForecastConfig:
     horizon: int = 3
 
 
 def monthly_category_revenue(staging: DataFrame) -> DataFrame:
-    """Net revenue per (category, month index) over staging lines with a category."""
-    return staging.where(F.col("category").isNotNull()).groupBy(
+    """Net revenue per (category, month index); lines without a category form a group of their own."""
+    return staging.groupBy(
         "category", month_index(F.col("order_date")).alias("t")).agg(M.net_revenue_sum().cast("double").alias("y"))
 
 
@@ -199,8 +202,9 @@ def forecast_revenue(history: DataFrame, cfg: ForecastConfig = ForecastConfig(),
     aggregate); the seasonal effect of a calendar month is the mean residual
     of that month; the band is +-1.96 residual standard deviations after the
     seasonal effect. Forecast months follow the last month of the whole
-    history (or ``last``).
+    history (or ``last``). The null category is forecast like any other.
     """
+    history = history.withColumn("category", F.coalesce("category", F.lit(_NO_CATEGORY)))
     sums = history.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"))
@@ -221,7 +225,7 @@ def forecast_revenue(history: DataFrame, cfg: ForecastConfig = ForecastConfig(),
         ahead.category, "t", "horizon", "n",
         (F.col("a") + F.col("b") * F.col("t") + F.coalesce(F.col("s"), F.lit(0.0))).alias("forecast"), "sd")
     return out.select(
-        "category", F.floor(F.col("t") / 12).cast("int").alias("year"), (F.col("t") % 12 + 1).cast("int").alias("month"),
+        F.nullif("category", F.lit(_NO_CATEGORY)).alias("category"), F.floor(F.col("t") / 12).cast("int").alias("year"), (F.col("t") % 12 + 1).cast("int").alias("month"),
         F.col("horizon").cast("int"), F.col("forecast").alias("net_revenue_forecast"),
         (F.col("forecast") - 1.96 * F.col("sd")).alias("lower"), (F.col("forecast") + 1.96 * F.col("sd")).alias("upper"),
         F.col("n").cast("bigint").alias("history_months"))
@@ -231,7 +235,7 @@ def forecast_revenue(history: DataFrame, cfg: ForecastConfig = ForecastConfig(),
 
 
 def return_features(staging: DataFrame) -> DataFrame:
-    """Lines with an order id, the label and the model's raw features.
+    """Every line with its label, the model's raw features and its split.
 
     Missing amounts are filled from the other amounts of the line (price from
     total and quantity, and back), else 0, so no feature is ever NaN.
@@ -239,14 +243,17 @@ def return_features(staging: DataFrame) -> DataFrame:
     qty = F.coalesce(F.col("order_quantity").cast("double"), F.lit(1.0))
     price = F.coalesce(F.col("unit_price").cast("double"), F.col("total_price").cast("double") / qty, F.lit(0.0))
     total = F.coalesce(F.col("total_price").cast("double"), price * qty)
-    return staging.where(F.col("order_id").isNotNull()).select(
+    # Lines of one order share a split; a line without an order id is split by its other values.
+    unit = F.when(F.col("order_id").isNotNull(), F.xxhash64("order_id")).otherwise(
+        F.xxhash64("customer_id", "product_id", "order_date", "total_price", "order_quantity"))
+    return staging.select(
         "order_id", "product_id", "customer_id", "return_status",
         (F.col("return_status") == F.lit("Returned")).cast("double").alias("label"),
         F.coalesce(F.col("discount"), F.lit(Decimal("0"))).cast("double").alias("discount"),
         price.alias("unit_price"), total.alias("total_price"), qty.alias("order_quantity"),
         F.coalesce(F.col("payment_method"), F.lit("NONE")).alias("payment_method"),
         F.coalesce(F.col("category"), F.lit("NONE")).alias("category"),
-        (F.pmod(F.xxhash64("order_id"), F.lit(10)) < 8).alias("is_train"))
+        (F.pmod(unit, F.lit(10)) < 8).alias("is_train"))
 
 
 def _with_rate(data: DataFrame, key: str, prior: float, weight: float = 20.0) -> DataFrame:
@@ -257,8 +264,9 @@ def _with_rate(data: DataFrame, key: str, prior: float, weight: float = 20.0) ->
     every training line of the key.
     """
     stats = data.where("is_train").groupBy(key).agg(F.sum("label").alias("_r"), F.count(F.lit(1)).alias("_n"))
-    own = F.when(F.col("is_train"), F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(F.col("is_train"), F.lit(1)).otherwise(F.lit(0))
+    counted = F.col("is_train") & F.col(key).isNotNull()  # a line without a key is in no key's statistics
+    own = F.when(counted, F.col("label")).otherwise(F.lit(0.0))
+    own_n = F.when(counted, F.lit(1)).otherwise(F.lit(0))
     rate = (F.coalesce(F.col("_r"), F.lit(0.0)) - own + F.lit(prior * weight)) / (
         F.coalesce(F.col("_n"), F.lit(0)) - own_n + F.lit(weight))
     return data.join(stats, key, "left").withColumn(f"{key}_rate", rate).drop("_r", "_n")

@@ -296,14 +296,15 @@ def payment_method_mix(staging: DataFrame) -> DataFrame:
 
 def salesperson_monthly_rank(fact: DataFrame, dates: DataFrame, salespersons: DataFrame) -> DataFrame:
     """Each salesperson's net revenue and rank per (year, month), and the rank change from
-    the previous calendar month (null when they had no sales then).
+    the previous calendar month (null when they had no sales then). Lines whose date is
+    unknown are ranked together under the null month.
 
     Lines are summed per (date key, salesperson) before the date lookup. The
     rank window is partitioned by month and the change window by salesperson,
     so each holds at most one team or one salesperson's months.
     """
     pre = fact.groupBy("date_id", "salesperson_id").agg(M.net_revenue_sum().alias("n"))
-    per = pre.join(date_parts(dates), "date_id", "left").where(F.col("year").isNotNull()).groupBy(
+    per = pre.join(date_parts(dates), "date_id", "left").groupBy(
         "year", "month", "salesperson_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("net_d"))
     ranked = per.withColumn("rank", F.rank().over(
         Window.partitionBy("year", "month").orderBy(F.col("net_d").desc(), F.col("salesperson_id").asc())))
@@ -648,7 +649,7 @@ GROUP BY year, category
 SALESPERSON_MONTHLY_RANK_SQL = _LINES_SQL + """
 , per AS (
   SELECT dp.year, dp.month, salesperson_id, coalesce(sum(net), 0) AS net_d
-  FROM lines LEFT JOIN dp USING (date_id) WHERE dp.year IS NOT NULL GROUP BY 1, 2, 3
+  FROM lines LEFT JOIN dp USING (date_id) GROUP BY 1, 2, 3
 ),
 ranked AS (
   SELECT *, rank() OVER (PARTITION BY year, month ORDER BY net_d DESC, salesperson_id ASC) AS rnk FROM per

@@ -36,16 +36,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a folder every executor can reach. Only
-    when the session leaves it unset (tests, a laptop) is a fresh local folder
-    created and registered.
+    On a cluster the setting names a folder every executor can reach, and a
+    session without it is refused. Only a local session that leaves it unset
+    (tests, a laptop) gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tallyhouse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -33,8 +33,8 @@ def scratch():
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = local_session(cores=8, shuffle_partitions=8, app="tallyhouse-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 

@@ -194,3 +194,14 @@ def test_segments_cover_every_customer_once(staged):
     by_r = sorted(rows, key=lambda r: r.recency_days)
     assert all(a.r_score >= b.r_score for a, b in zip(by_r, by_r[1:]))
     assert {r.segment for r in rows} <= {name for name, _ in N.SEGMENT_RULES} | {"regular"}
+
+
+def test_lines_without_ids_or_categories_are_kept(spark, sf0001):
+    staging = cleaning.staging(spark, sf0001)
+    assert staging.where("order_id is null").count() > 0
+    features = N.return_features(staging)
+    assert features.count() == staging.count()
+    assert {r[0] for r in features.where("order_id is null").select("is_train").distinct().collect()} == {True, False}
+    history = spark.createDataFrame([(c, t, 10.0 + t) for c in (None, "TOYS") for t in range(24)],
+                                    "category string, t int, y double")
+    assert {r.category for r in N.forecast_revenue(history).collect()} == {None, "TOYS"}
