@@ -16,6 +16,7 @@ restarted with the same run id resumes where it stopped.
 from __future__ import annotations
 
 import logging
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,6 +139,17 @@ class Stopped(RuntimeError):
     """Raised on purpose after a given number of written folders (to test restarts)."""
 
 
+def unfinished_run(run_id: str, start: int | None, batches: int, raw: DataFrame) -> str:
+    """Name for the folders of an unfinished run.
+
+    Folders are only taken up again by a run that starts from the same
+    warehouse version, cuts the fact into as many batches and reads the same
+    files; any other run computes its own.
+    """
+    files = zlib.crc32("\n".join(sorted(raw.inputFiles())).encode())
+    return f"{run_id}.v{start}.b{batches}.{files:08x}"
+
+
 def load_delivery(
     spark: SparkSession,
     raw_path: str,
@@ -170,10 +182,12 @@ def load_delivery(
             raise Stopped(f"stopped after {written} folders")
         return spark.read.parquet(folder)
 
+    raw = read_table(spark, raw_path, schemas.RAW_SALES, "raw_ecommerce_data")
+    run = unfinished_run(run_id, start, fact_batches, raw)
+
     def folder(name: str, part: str = "rows") -> str:
-        return wh.data_folder(name, run_id, part)
+        return wh.data_folder(name, run, part)
 
-    raw = read_table(spark, raw_path, schemas.RAW_SALES, "raw_ecommerce_data")
     staging = once(cleaning.clean_sales(raw), folder("staging"))
     once(cleaning.quarantined_rows(raw), folder("quarantine"))
 
@@ -238,17 +252,18 @@ def restartable_fact_load(spark: SparkSession, raw_path: str, wh: Warehouse, run
             return spark.read.parquet(folder)
 
         raw = read_table(spark, raw_path, schemas.RAW_SALES, "raw_ecommerce_data")
-        staging = once(cleaning.clean_sales(raw), wh.data_folder("staging", run_id))
+        run = unfinished_run(run_id, start, batches, raw)
+        staging = once(cleaning.clean_sales(raw), wh.data_folder("staging", run))
         old_dates, old_fact = wh.table("wh_dates", start), wh.table("wh_fact_sales", start)
-        new_dates = once(new_date_pairs(old_dates, staging), wh.data_folder("wh_dates", run_id))
+        new_dates = once(new_date_pairs(old_dates, staging), wh.data_folder("wh_dates", run))
         merged_dates = old_dates.unionByName(new_dates)
         parts = []
         for b in range(batches):
-            part = wh.data_folder("wh_fact_sales", run_id, f"batch-{b:04d}")
+            part = wh.data_folder("wh_fact_sales", run, f"batch-{b:04d}")
             once(new_fact_lines(old_fact, staging, merged_dates, b, batches), part)
             parts.append(part)
         wh.publish({
-            "wh_dates": base["wh_dates"] + [wh.data_folder("wh_dates", run_id)],
+            "wh_dates": base["wh_dates"] + [wh.data_folder("wh_dates", run)],
             "wh_fact_sales": base["wh_fact_sales"] + parts,
             "_runs": [*base.get("_runs", []), run_id],
         }, expected_version=start)

@@ -98,10 +98,13 @@ class Outputs:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        """The table at ``path``, or an empty one before the first batch wrote it."""
+        """The table at ``path``, or an empty one before the first batch wrote it.
+
+        The schema is declared, because a batch without rows leaves a folder without files.
+        """
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def add_events(self) -> DataFrame:
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGING.fields)

@@ -56,7 +56,8 @@ def test_stop_and_restart_give_the_clean_result(spark, scratch, sf0001):
         # Readers still see the old fact until the final commit.
         assert spark_rows(wh.table("wh_fact_sales")) == before
     # A stop in the middle of a write leaves a folder without its success marker.
-    half = wh.data_folder("wh_fact_sales", "run", "batch-0003")
+    unfinished = I.unfinished_run("run", wh.current_version(), 4, spark.read.parquet(raw))
+    half = wh.data_folder("wh_fact_sales", unfinished, "batch-0003")
     os.makedirs(half, exist_ok=True)
     with open(os.path.join(half, "part-garbage.parquet"), "wb") as fh:
         fh.write(b"not parquet")
@@ -77,3 +78,15 @@ def test_full_load_publishes_all_tables_or_none(spark, scratch, sf0001):
     assert res.version == v0 + 1
     added = {r.table_name: r.rows_added for r in res.counts.collect()}
     assert added["wh_customers"] > 0 and added["wh_fact_sales"] > 0
+
+
+def test_restart_after_another_run_repeats_nothing(spark, scratch, sf0001):
+    raw = f"{sf0001}/raw_ecommerce_data.parquet"
+    wh = _fresh(spark, scratch, "wh_overtaken", sf0001)
+    with pytest.raises(I.Stopped):
+        I.load_delivery(spark, raw, wh, "a", stop_after=8)
+    I.load_delivery(spark, raw, wh, "b")
+    want = {n: spark_rows(wh.table(n)) for n in ("wh_fact_sales", "wh_dates")}
+    # The stopped run starts from the new version, and with another batch count.
+    I.load_delivery(spark, raw, wh, "a", fact_batches=2)
+    assert {n: spark_rows(wh.table(n)) for n in want} == want

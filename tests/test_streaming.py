@@ -71,3 +71,16 @@ def test_stop_and_restart_match_the_batch_cleaning(spark, scratch, landing_files
     late = batch.select("order_id", "order_date", "loaded_at", S.lag_days(F.col("order_date"), F.col("loaded_at"))
                         .alias("lag_days")).where(F.col("lag_days") > 30)
     assert spark_rows(again.late_lines()) == spark_rows(late)
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_deliveries_of_only_single_or_only_repeated_orders(spark, scratch, odd, copies):
+    raw = spark.read.parquet(f"{odd}/raw_ecommerce_data.parquet").where("order_id is not null")
+    raw = raw.dropDuplicates(["order_id"]).orderBy("order_id").limit(50)
+    landing = os.path.join(scratch, f"landing_{copies}")
+    for _ in range(copies):
+        raw.coalesce(1).write.mode("append").parquet(landing)
+    out = S.run_to_end(spark, landing, os.path.join(scratch, f"stream_{copies}"))
+    assert spark_rows(out.staging()) == spark_rows(cleaning.clean_sales(spark.read.parquet(landing)))
+    assert (out.staging().count() == 0) == (copies == 2)
+    assert out.late_lines().count() <= out.staging().count()
