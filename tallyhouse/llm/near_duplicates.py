@@ -9,9 +9,10 @@ entries that can reach the threshold are ever computed:
   Jaccard similarity t share at least t times the larger size, so they must
   meet among the first ``size - ceil(t * size) + 1`` columns of a common order.
   Frequent columns come last in that order.
-* The shared ones among these leading columns, together with the sizes of the
-  rows, bound the overlap from above. That discards nearly all pairs of
-  unrelated documents before their full rows are fetched.
+* Where two rows first meet, their sizes and the place of that column in each
+  row bound the overlap from above. Folding every row into a short bit map
+  bounds it again: bits in which two maps differ stand for columns that only
+  one row has. That discards nearly all pairs before their full rows are fetched.
 * A column with many documents is not expanded into pairs. Its rows are first
   compared with a few hub rows of that column; groups of near copies grow
   together through the hubs, and only rows that are still in different
@@ -66,6 +67,24 @@ def row_number(columns: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(columns.tobytes()) - (1 << 63)
 
 
+def bit_map(columns: np.ndarray) -> np.ndarray:
+    """The row folded into a power of two of 64-bit words, with at least a bit a column.
+
+    Each bit tells whether an odd number of columns falls there.
+    """
+    length = 1 << max(8, (len(columns) - 1).bit_length() if len(columns) else 0)
+    odd = np.bincount((columns & np.uint64(length - 1)).astype(np.int64), minlength=length) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    """In how many bits two maps differ; one twice as long as the other is folded once more."""
+    words = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: F.coalesce(x, F.lit(0)).bitwiseXOR(F.coalesce(y, F.lit(0)))
+    fold = lambda m: F.when(F.size(m) > words, F.zip_with(F.slice(m, 1, words), F.slice(m, words + 1, words), xor)).otherwise(F.col(m))
+    return F.aggregate(F.zip_with(fold(a), fold(b), xor), F.lit(0), lambda n, word: n + F.bit_count(word))
+
+
 def _map_rows(docs: DataFrame, schema: str, make, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``make(list of texts, batch)`` to the batches of ``docs``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +113,7 @@ def frequent_columns(docs: DataFrame, width: int, most: int = 100_000) -> dict[i
 
 
 def build_rows(docs: DataFrame, width: int, percent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document: ``doc_id``, ``row`` (number of its n-gram set), ``size`` and its sorted ``leading`` columns.
+    """Per document: ``doc_id``, ``row`` (number of its n-gram set), ``size``, ``bits`` and its sorted ``leading`` columns.
 
     A leading column is written as its place in the common order: the top byte
     grows with the column's frequency, the rest comes from its number.
@@ -103,11 +122,12 @@ def build_rows(docs: DataFrame, width: int, percent: int, frequent: dict[int, in
     rank = np.array([1 + int(frequent[int(c)]).bit_length() for c in known.view(np.int64)], np.uint64)
 
     def make(texts: list[str | None], _: pa.RecordBatch) -> dict:
-        numbers, sizes, leading = [], [], []
+        numbers, sizes, bits, leading = [], [], [], []
         for text in texts:
             columns = ngram_row(text, width)
             sizes.append(len(columns))
             numbers.append(row_number(columns))
+            bits.append(bit_map(columns))
             order = columns >> np.uint64(8)
             if len(known) and len(columns):
                 at = np.minimum(np.searchsorted(known, columns), len(known) - 1)
@@ -115,10 +135,10 @@ def build_rows(docs: DataFrame, width: int, percent: int, frequent: dict[int, in
                 order.sort()
             leading.append(order[:leading_columns(len(columns), percent)].view(np.int64))
         return {"row": pa.array(numbers, pa.int64()), "size": pa.array(sizes, pa.int64()),
-                "leading": pa.array(leading, pa.list_(pa.int64()))}
+                "bits": pa.array(bits, pa.list_(pa.int64())), "leading": pa.array(leading, pa.list_(pa.int64()))}
 
-    return _map_rows(docs.select("doc_id", "text"), "doc_id bigint, row bigint, size bigint, leading array<bigint>",
-                     make, ("doc_id",))
+    return _map_rows(docs.select("doc_id", "text"),
+                     "doc_id bigint, row bigint, size bigint, bits array<bigint>, leading array<bigint>", make, ("doc_id",))
 
 
 def leading_columns(size: int, percent: int) -> int:
@@ -126,18 +146,19 @@ def leading_columns(size: int, percent: int) -> int:
     return size - (size * percent + 99) // 100 + 1 if size else 0
 
 
-def _can_reach(percent: int) -> Column:
-    """Whether rows a and b can have the wanted overlap.
+def _similar_at_most(differing: Column, a_size: Column, b_size: Column, percent: int) -> Column:
+    """Whether rows that differ in at least ``differing`` columns can be similar enough."""
+    return differing * (100 + percent) <= (a_size + b_size) * (100 - percent)
+
+
+def _can_meet(x: Column, y: Column, percent: int) -> Column:
+    """Whether rows x and y (structs of row, size, place) can be similar enough if this is the first column they share.
 
-    The row whose leading columns end first can't meet the other one in any
-    leading column that isn't shared, so its overlap is at most the shared ones
-    and everything behind the leading ones.
+    Then the overlap is at most what either row has from here on. Similar rows
+    pass in the first column they share, so it doesn't matter where else they fail.
     """
-    shared = F.size(F.array_intersect("a_shared", "b_shared"))
-    first = F.col("a_last") <= F.col("b_last")
-    most = shared + F.when(first, F.col("a_size") - F.col("a_leads")).otherwise(F.col("b_size") - F.col("b_leads"))
-    return ((F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-            & (most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent))
+    most = F.least(x["size"] - x["place"], y["size"] - y["place"])
+    return _similar_at_most(x["size"] + y["size"] - 2 * most, x["size"], y["size"], percent)
 
 
 def exact_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -199,53 +220,54 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     rows = spark.read.parquet(f"{folder}/rows")
 
     rows.where("size > 0").groupBy("row").agg(
-        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "leading")]) \
+        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "bits", "leading")]) \
         .write.parquet(f"{folder}/facts")
     facts = spark.read.parquet(f"{folder}/facts")  # one entry per distinct row
-    entries = facts.select("row", F.explode("leading").alias("column"))
+    entries = facts.select(F.posexplode("leading").alias("place", "column"), "row", "size") \
+        .select("column", F.struct("row", "size", "place").alias("x"))
     # Most columns have a single row and can't link anything.
     shared = entries.groupBy("column").count().where("count > 1").select("column")
     entries.join(shared, "column").write.parquet(f"{folder}/shared")
-    entries = spark.read.schema("column bigint, row bigint").parquet(f"{folder}/shared")
+    entries = spark.read.schema(entries.schema).parquet(f"{folder}/shared")
     names = [f"hub{k}" for k in range(len(_HUB_MASKS))]
+    first = lambda mask: F.min(F.struct(F.col("x.row").bitwiseXOR(F.lit(mask)).alias("order"), "x"))["x"]
     hubs = entries.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("members"),
-        *[F.min(F.col("row").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)).alias(h) for h, m in zip(names, _HUB_MASKS)])
-    # Columns with the same rows repeat the same comparisons: one of them stands for all.
-    hubs = hubs.groupBy("n", "members", *names).agg(F.min("column").alias("column"))
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("x.row")).alias("members"),
+        *[first(m).alias(h) for h, m in zip(names, _HUB_MASKS)])
+    # Columns with the same rows repeat the same comparisons: the first in the common order stands for all.
+    hubs = hubs.groupBy("n", "members").agg(F.min(F.struct("column", *names)).alias("first")).select("n", "first.*")
     entries.join(hubs, "column").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
-    bounds = facts.select("row", "doc", "size", F.size("leading").alias("leads"), F.element_at("leading", -1).alias("last")) \
-        .join(spark.read.schema("column bigint, row bigint").parquet(f"{folder}/shared").groupBy("row")
-              .agg(F.collect_list("column").alias("shared")), "row")  # at most a document's own leading columns
+    bounds = facts.select("row", "doc", "size", "bits")
 
     def described(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(bounds.select(F.col("row").alias(side), *[
-                F.col(c).alias(f"{side}_{c}") for c in ("doc", "size", "leads", "last", "shared")]), side)
-        return pairs.where(_can_reach(percent)).select("a", "b", "a_doc", "b_doc")
+                F.col(c).alias(f"{side}_{c}") for c in ("doc", "size", "bits")]), side)
+        return pairs.where(_similar_at_most(_differing_bits("a_bits", "b_bits"), F.col("a_size"), F.col("b_size"), percent)) \
+            .select("a", "b", "a_doc", "b_doc")
 
-    def pairs_of(left: Column, right: Column) -> list[Column]:
-        return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+    def pairs_of(met: DataFrame, y: str) -> DataFrame:
+        """Distinct pairs of the rows x and y that meet in a column and can be similar enough."""
+        return met.where(_can_meet(F.col("x"), F.col(y), percent)).select(
+            F.least("x.row", f"{y}.row").alias("a"), F.greatest("x.row", f"{y}.row").alias("b")).distinct()
 
-    to_hubs = entries.select("row", F.explode(F.array(*names)).alias("hub")) \
-        .where("row != hub").select(*pairs_of(F.col("row"), F.col("hub"))).distinct()
+    to_hubs = pairs_of(entries.select("x", F.explode(F.array(*names)).alias("hub")).where("x.row != hub.row"), "hub")
     described(to_hubs).write.parquet(f"{folder}/hub_pairs")
     exact_links(spark.read.parquet(f"{folder}/hub_pairs"), docs, width, percent).write.parquet(f"{folder}/links0")
     links = spark.read.parquet(f"{folder}/links0")
     grown = _components(links)
 
     # In a column of two rows the only pair has been compared; elsewhere compare what is still apart.
-    open_entries = entries.where(F.col("n") > 2).join(grown, "row", "left") \
-        .select("column", "row", F.coalesce("component", "row").alias("component"))
+    is_hub = F.col("x.row").isin(*[F.col(h)["row"] for h in names])
+    open_entries = entries.where(F.col("n") > 2).withColumn("row", F.col("x.row")).join(grown, "row", "left") \
+        .select("column", "x", is_hub.alias("hub"), F.coalesce("component", "row").alias("component"))
     apart = open_entries.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low != high").select("column")
-    open_entries = open_entries.join(apart, "column")
-    rest = open_entries.alias("x").join(open_entries.alias("y"), "column") \
-        .where("x.row < y.row and x.component != y.component") \
-        .select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct() \
-        .join(to_hubs, ["a", "b"], "left_anti")
+    open_entries = open_entries.where("not hub").join(apart, "column").select("column", "x", "component")
+    others = open_entries.select("column", F.col("x").alias("y"), F.col("component").alias("other"))
+    rest = pairs_of(open_entries.join(others, "column").where("x.row < y.row and component != other"), "y")
     described(rest).write.parquet(f"{folder}/rest_pairs")
     exact_links(spark.read.parquet(f"{folder}/rest_pairs"), docs, width, percent).write.parquet(f"{folder}/links1")
     grown = _components(links.unionByName(spark.read.parquet(f"{folder}/links1")))
