@@ -52,6 +52,23 @@ def test_bpe_documents(odd_docs, no_docs, codec):
     assert bpe.encode_documents(no_docs, codec.ranks).count() == 0
 
 
+def test_bit_maps_never_differ_more_than_their_rows(spark):
+    """Also where the rows' maps have different lengths and one of them is folded."""
+    rng = np.random.default_rng(1)
+    pairs, differing = [], []
+    for size, more in ((0, 3), (5, 0), (250, 20), (500, 30), (1000, 90)):
+        small = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        large = np.concatenate([small, rng.integers(0, 1 << 63, more, dtype=np.uint64)])
+        for a, b in ((small, large), (large, small)):
+            pairs.append((len(pairs), near_duplicates.bit_map(a).tolist(), near_duplicates.bit_map(b).tolist()))
+            differing.append(more)
+    assert len({len(a) for _, a, _ in pairs}) > 1
+    found = spark.createDataFrame(pairs, "n int, a array<bigint>, b array<bigint>") \
+        .select("n", near_duplicates._differing_bits("a", "b").alias("bits")).orderBy("n").collect()
+    for row, most in zip(found, differing, strict=True):
+        assert row.bits <= most and (row.bits - most) % 2 == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     vocabulary, texts = [f"w{i}" for i in range(300)], ["", None, "a b", "A b", "a b c"]
