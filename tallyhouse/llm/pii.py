@@ -139,13 +139,23 @@ def training_windows(texts: list[str], windows: int, length: int = 96, seed: int
     return chars, tags
 
 
-def train(docs: DataFrame, rows: int = 500, windows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
-          **options) -> tagger.Tagger:
-    """Train the tagger on labelled windows over the texts of at most ``rows`` documents."""
+def training_pieces(docs: DataFrame, rows: int, pieces: int = 32, length: int = 96, id_col: str = "doc_id",
+                    text_col: str = "text") -> list[str]:
+    """``pieces`` short pieces of each text of at most ``rows`` documents, from hashed places anywhere in the text."""
     # Bounded by ``rows``, whatever the size of the table.
     chosen = docs.select(F.col(id_col).alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(F.substring(text_col, 1, 4000)).collect()
-    return tagger.train(*training_windows(sorted(t[0] or "" for t in texts), windows), len(KINDS) + 1, **options)
+    places = F.greatest(F.char_length(text_col) - length, F.lit(0)) + 1
+    cut = lambda k: F.substring(F.col(text_col), F.pmod(F.xxhash64("_id", k), places).cast("int") + 1, F.lit(length))
+    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")) \
+        .select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(pieces)), cut))).collect()
+    return sorted(t[0] or "" for t in found)
+
+
+def train(docs: DataFrame, rows: int = 500, windows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
+          **options) -> tagger.Tagger:
+    """Train the tagger on labelled windows from the whole texts of at most ``rows`` documents."""
+    pieces = training_pieces(docs, rows, id_col=id_col, text_col=text_col)
+    return tagger.train(*training_windows(pieces, windows), len(KINDS) + 1, **options)
 
 
 def _each_batch(model: tagger.Tagger, text_col: str):

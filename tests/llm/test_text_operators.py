@@ -181,6 +181,13 @@ def test_personal_data(odd_docs, no_docs):
     assert pii.holds("email", "ann [at] host [dot] org") and not pii.holds("card", "4111 1111 1111 1112")
 
 
+def test_tagger_learns_from_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(tagger, "train", lambda chars, *_: chars)
+    docs = spark.createDataFrame([(1, "a" * 9000 + "b" * 9000), (2, None), (3, "a")], "doc_id bigint, text string")
+    plain = pii.train(docs)[::2]  # every other window has an invented value set into it
+    assert set(tagger.char_classes("ab")) <= set(plain.ravel().tolist())
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, odd_docs, no_docs):
     rng = random.Random(4)
     plain = lambda: " ".join(rng.choice(["tree", "river", "stone", "cloud"]) for _ in range(30)) + "."
