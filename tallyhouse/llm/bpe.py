@@ -21,11 +21,12 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.text import map_texts
+from tallyhouse.llm.text import Remembered, fingerprint, map_texts, once_per_process
 
 # The public split pattern of the byte-level BPE rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+
 def load_ranks(path: str) -> dict[bytes, int]:
     """Token bytes to rank, from a file of ``base64 rank`` lines."""
     with open(path, "rb") as lines:
@@ -35,12 +36,12 @@ def load_ranks(path: str) -> dict[bytes, int]:
 class BytePairCodec:
     """Encode texts to token ids and decode ids to bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 400_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 1_000_000) -> None:
         """``remember``: how many short pre-tokens keep their ids in memory; it only affects speed."""
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._known = _Known(self, remember)
+        self._known = Remembered(lambda piece: array("I", self.merge(piece.encode())).tobytes(), remember)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""
@@ -110,9 +111,8 @@ class BytePairCodec:
 
     def encode_packed(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        known = self._known
-        known.trim()
-        return b"".join(map(known.__getitem__, self._split(text)))
+        self._known.trim()
+        return b"".join(map(self._known.__getitem__, self._split(text)))
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_packed(text), "<u4").tolist()
@@ -121,22 +121,10 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class _Known(dict):
-    """Packed ids of pre-tokens seen before; long ones are encoded each time."""
-
-    def __init__(self, codec: BytePairCodec, most: int) -> None:
-        super().__init__()
-        self._codec, self._most = codec, most
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("I", self._codec.merge(piece.encode())).tobytes()
-        if len(piece) <= 32:
-            self[piece] = packed
-        return packed
-
-    def trim(self) -> None:
-        if len(self) > self._most:
-            self.clear()
+def codec_in_task(ranks: dict[bytes, int]):
+    """A function for tasks that returns their worker's codec, with the pre-tokens it knows by now."""
+    key = ("bpe", fingerprint(ranks))
+    return lambda: once_per_process(key, lambda: BytePairCodec(ranks))
 
 
 def encode_documents(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
@@ -145,15 +133,17 @@ def encode_documents(df: DataFrame, ranks: dict[bytes, int], text_col: str = "te
     A null or empty text has no tokens. Other columns pass through; rows are
     independent, so repeated rows stay repeated.
     """
-    def codec():
-        one = BytePairCodec(ranks)
+    codec = codec_in_task(ranks)
+
+    def start():
+        one = codec()
 
         def encode(text: str) -> tuple:
             ids = one.encode(text)
             return ids, len(ids)
         return encode
 
-    return map_texts(df, text_col, "ids array<int>, n_tokens bigint", codec)
+    return map_texts(df, text_col, "ids array<int>, n_tokens bigint", start)
 
 
 def round_trip_digests(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
@@ -163,8 +153,10 @@ def round_trip_digests(df: DataFrame, ranks: dict[bytes, int], text_col: str = "
     integers) and ``decoded_sha256`` (the decoded bytes, which equal the text's
     UTF-8 bytes). A null text counts as an empty one.
     """
-    def codec():
-        one = BytePairCodec(ranks)
+    codec = codec_in_task(ranks)
+
+    def start():
+        one = codec()
 
         def digest(text: str) -> tuple:
             packed = one.encode_packed(text)
@@ -172,4 +164,4 @@ def round_trip_digests(df: DataFrame, ranks: dict[bytes, int], text_col: str = "
             return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(one.decode(ids)).hexdigest()
         return digest
 
-    return map_texts(df, text_col, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", codec)
+    return map_texts(df, text_col, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", start)

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, language_model, line_rules, near_duplicates, phrases, pii, quality, sharding, toxicity
+from tallyhouse.llm import (alignment, bpe, language_model, line_rules, near_duplicates, phrases, pieces, pii, quality,
+                            sharding, toxicity)
 from tallyhouse.llm.text import fold, labelled_sample, read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 SAMPLE_ROWS = 8000  # labelled documents that a classifier is fitted on, at most
 
 
@@ -19,6 +22,24 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def piece_file() -> str:
+    """The piece vocabulary's model file in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
+
+
+def run_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of each document's piece ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.round_trip_digests(docs, pieces.load_vocabulary(piece_file()))
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary overlap in every document."""
+    byte_side = alignment.load_byte_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE))
+    return alignment.align_documents(read_table(spark, data_dir, "documents"), byte_side,
+                                     pieces.load_vocabulary(piece_file()))
+
+
 def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
