@@ -35,6 +35,7 @@ TOP, ENDINGS = 2048, 2048
 CLASSES = TOP + ENDINGS
 END = b""  # closes every document; no word is empty
 _PIECE = 1024
+_LONGEST = 1 << 16  # words up to which a text is run whole
 
 
 class _Words(dict):
@@ -195,16 +196,19 @@ class HiddenMarkovModel:
         return cls(start / start.sum(), share / share.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
     def log10_likelihood(self, documents: list[np.ndarray]) -> np.ndarray:
-        """Exact log10 probability of each class sequence, by the scaled forward recursion."""
+        """Exact log10 probability of each class sequence, by the scaled forward recursion.
+
+        Documents run side by side, in groups of similar length. Only the longest
+        are cut into pieces that run side by side from every state.
+        """
         total = np.zeros(len(documents))
-        short = [i for i, d in enumerate(documents) if len(d) <= _PIECE]
-        if short:
-            order = sorted(short, key=lambda i: -len(documents[i]))
-            for at in range(0, len(order), 1000):
-                part = order[at:at + 1000]
-                runs, logs = self._run([documents[i] for i in part], self.start[None, None])
-                total[part] = logs[:, 0] + np.log10(runs[:, 0].sum(1))
-        for i in (i for i, d in enumerate(documents) if len(d) > _PIECE):
+        order = sorted((i for i, d in enumerate(documents) if len(d) <= _LONGEST), key=lambda i: -len(documents[i]))
+        while order:
+            size = max(1, min(1000, 2_000_000 // len(documents[order[0]])))
+            part, order = order[:size], order[size:]
+            runs, logs = self._run([documents[i] for i in part], self.start[None, None])
+            total[part] = logs[:, 0] + np.log10(runs[:, 0].sum(1))
+        for i in (i for i, d in enumerate(documents) if len(d) > _LONGEST):
             cuts = [documents[i][k:k + _PIECE] for k in range(0, len(documents[i]), _PIECE)]
             # From state r before the piece; the first piece starts from the start distribution instead.
             for at in range(0, len(cuts), 256):
@@ -246,8 +250,8 @@ def _side_by_side(pieces: list[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray
 def _pieces(documents: Iterable[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     pieces, first = [], []
     for d in documents:
-        for k in range(0, len(d), _PIECE):
-            pieces.append(d[k:k + _PIECE])
+        for k in range(0, len(d), _LONGEST):
+            pieces.append(d[k:k + _LONGEST])
             first.append(k == 0)
     return pieces, np.array(first, bool)
 

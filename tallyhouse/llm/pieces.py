@@ -115,7 +115,7 @@ class PieceCodec:
 
     def fits(self, last: str, piece: str) -> bool:
         """Whether ``piece`` stays apart from ``last`` when both are merged anew; at the start ``last`` is empty."""
-        if len(self._fits) > 1_000_000:
+        if len(self._fits) > 400_000:
             self._fits.clear()
         known = self._fits[last, piece] = self.merge(last + piece) == ([last, piece] if last else [piece])
         return known

@@ -53,7 +53,8 @@ def _valid(kind: str, value: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in value.split("."))
+        # Leading zeros go first, as a run of thousands of digits is no number to int().
+        return all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in value.split(".")))
     digits = "".join(_DIGITS.findall(value))
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 

@@ -82,7 +82,9 @@ def map_texts(df: DataFrame, text_col: str, schema: str, score: Callable[[], Cal
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = score()
-        for batch in batches:
+        # Small parts bound what a worker holds at once.
+        parts = (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000))
+        for batch in parts:
             rows = [one(text or "") for text in batch.column(len(kept)).to_pylist()]
             if rows:
                 columns = [pa.array(values, ARROW_TYPES[kind])

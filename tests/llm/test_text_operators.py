@@ -223,3 +223,38 @@ def test_line_rules(spark, no_docs):
 
 def test_rank_file_is_named_by_the_environment():
     assert rank_file().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_long_texts_are_learned_whole():
+    """Counts of a long sequence hold every transition, also the ones between its parts."""
+    rng = np.random.default_rng(2)
+    model = language_model.HiddenMarkovModel.random(4, np.ones(language_model.CLASSES))
+    sequence = rng.integers(0, language_model.CLASSES, 5000)
+    pieces, first = language_model._pieces([sequence])
+    counts = model.counts(pieces, first)
+    moves = counts[language_model.CLASSES:language_model.CLASSES + 4]
+    assert len(pieces) == 1 and abs(moves.sum() - (len(sequence) - 1)) < 1e-6
+
+
+def test_long_sequences_score_like_the_plain_recursion():
+    rng = np.random.default_rng(3)
+    model = language_model.HiddenMarkovModel.random(3, np.ones(language_model.CLASSES))
+    sequences = [rng.integers(0, language_model.CLASSES, n) for n in (1, 1500, 70_000, 30, 1024)]
+    for sequence, score in zip(sequences, model.log10_likelihood(sequences), strict=True):
+        state, total = model.start, 0.0
+        for k, symbol in enumerate(sequence):
+            state = (state @ model.move if k else state) * model.emit[symbol]
+            total += np.log10(state.sum())
+            state = state / state.sum()
+        assert abs(total - score) < 1e-6 * max(1, abs(total))
+
+
+def test_long_runs_of_zeros_are_no_error():
+    text = "0" * 5000 + ".1.2.3 and 010.0.0.1"
+    assert pii.base_spans(text) == [(0, 5006, "ip"), (5011, 5020, "ip")]
+
+
+def test_columns_with_the_names_of_new_ones_are_replaced(spark, codec):
+    docs = spark.createDataFrame([(1, "a b", 5, "x")], "doc_id bigint, text string, N_TOKENS int, ids string")
+    assert bpe.encode_documents(docs, codec.ranks).collect()[0].asDict() == {
+        "doc_id": 1, "ids": codec.encode("a b"), "n_tokens": 2}
