@@ -70,3 +70,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     keyed = df.where(_non_null(keys))
     w = Window.partitionBy(*keys).orderBy(*order)
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def split_repeated(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep, one per non-null key, and the rows left over; a row with a null key is left over.
+
+    Where a key repeats, its first row under ``order`` stays. Only the keys are
+    counted and shuffled; the few rows whose key repeats are then ranked, and
+    all others pass through.
+    """
+    keyed = df.where(_non_null(keys))
+    repeated = repeated_keys(keyed.select(*keys), keys).select(*keys)
+    ranked = keyed.join(repeated, list(keys), "left_semi").select(
+        *df.columns, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias("_rn"))
+    kept = keyed.join(repeated, list(keys), "left_anti").select(*df.columns).unionByName(
+        ranked.where(F.col("_rn") == 1).drop("_rn"))
+    return kept, df.where(~_non_null(keys)).unionByName(ranked.where(F.col("_rn") > 1).drop("_rn"))

@@ -21,6 +21,7 @@ staging table, a backup copy and the quarantined rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -72,10 +73,10 @@ def _dates_valid() -> Column:
     return F.col("_order_date").isNotNull() & F.col("_delivery_date").isNotNull()
 
 
-def repaired_rows(raw: DataFrame) -> DataFrame:
+def repaired_rows(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Steps 1-4: dated rows with defaults filled, discounts fixed, dates in order.
 
-    Both dates are swapped in one projection, so each side reads the other's
+    Columns named in ``also`` pass through as they are. Both dates are swapped in one projection, so each side reads the other's
     original value.
     """
     parsed = with_parsed_dates(raw).where(_dates_valid())
@@ -88,7 +89,7 @@ def repaired_rows(raw: DataFrame) -> DataFrame:
         "discount": F.abs(F.coalesce(F.col("discount"), F.lit(Decimal("0.00")))).cast("decimal(5,2)"),
         "return_status": F.coalesce(F.col("return_status"), F.lit(NOT_RETURNED)),
     }
-    return parsed.select(*[replaced.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS])
+    return parsed.select(*[replaced.get(c, F.col(c)).alias(c) for c in [*RAW_COLUMNS, *also]])
 
 
 def standardize_text(df: DataFrame) -> DataFrame:

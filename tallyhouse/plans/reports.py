@@ -122,15 +122,25 @@ def category_revenue_by_year(fact: DataFrame, dates: DataFrame, products: DataFr
     before it meets the two lookups.
     """
     pre = fact.groupBy("date_id", "product_id").agg(M.revenue_sum().alias("r"), M.net_revenue_sum().alias("n"))
-    joined = pre.join(date_parts(dates), "date_id", "left").join(product_categories(products), "product_id", "left")
-    return joined.groupBy("year", "category").agg(
+    return category_years(
+        pre.join(date_parts(dates), "date_id", "left").join(product_categories(products), "product_id", "left"))
+
+
+def category_years(sums: DataFrame) -> DataFrame:
+    """The report from partial sums ``r`` (revenue) and ``n`` (net revenue) with their year and category."""
+    return sums.groupBy("year", "category").agg(
         F.sum("r").cast("double").alias("revenue"), F.sum("n").cast("double").alias("net_revenue"))
 
 
 def yearly_profit_discount_impact(fact: DataFrame, dates: DataFrame, cfg: M.MeasureConfig = M.DEFAULT) -> DataFrame:
     """Per year: profit before discount, the discount given, and profit after it."""
     pre = fact.groupBy("date_id").agg(M.revenue_sum().alias("r"), M.discount_sum().alias("d"))
-    per_year = pre.join(date_parts(dates), "date_id", "left").groupBy("year").agg(
+    return discount_impact(pre.join(date_parts(dates), "date_id", "left"), cfg)
+
+
+def discount_impact(sums: DataFrame, cfg: M.MeasureConfig = M.DEFAULT) -> DataFrame:
+    """The report from partial sums ``r`` (revenue) and ``d`` (discount) with their year."""
+    per_year = sums.groupBy("year").agg(
         F.coalesce(F.sum("r"), F.lit(0)).alias("r"), F.coalesce(F.sum("d"), F.lit(0)).alias("d"))
     before = F.col("r") - F.lit(cfg.cost_ratio) * F.col("r")
     return per_year.select(
@@ -206,14 +216,18 @@ def discount_vs_profit(fact: DataFrame, cfg: M.MeasureConfig = M.DEFAULT) -> Dat
 
 
 def yearly_discount_pct(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Discount percentage per year and its change from the year before.
+    """Discount percentage per year and its change from the year before."""
+    pre = fact.groupBy("date_id").agg(M.revenue_sum().alias("r"), M.discount_sum().alias("d"))
+    return discount_years(pre.join(date_parts(dates), "date_id", "left"))
+
+
+def discount_years(sums: DataFrame) -> DataFrame:
+    """The report from partial sums ``r`` (revenue) and ``d`` (discount) with their year.
 
     The year table is tiny (one row per year), so the previous year is found
     with a lag over it; a gap year gives a null change.
     """
-    pre = fact.groupBy("date_id").agg(M.revenue_sum().alias("r"), M.discount_sum().alias("d"))
-    per_year = pre.join(date_parts(dates), "date_id", "left").groupBy("year").agg(
-        F.sum("r").alias("r"), F.sum("d").alias("d"))
+    per_year = sums.groupBy("year").agg(F.sum("r").alias("r"), F.sum("d").alias("d"))
     pct = per_year.select("year", M.ratio(F.coalesce(F.col("d"), F.lit(0)) * 100, F.coalesce(F.col("r"), F.lit(0)))
                           .alias("discount_pct"))
     w = Window.partitionBy(F.col("year").isNull()).orderBy("year")

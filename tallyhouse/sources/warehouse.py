@@ -19,6 +19,8 @@ import json
 import logging
 import os
 import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,24 +62,30 @@ def write_once(df: DataFrame, folder: str) -> str:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: write a hidden temporary file, then rename."""
+    """Write a new small file atomically: write a hidden temporary file, then give it its name.
+
+    Fails when the file exists, so of two jobs that write it at once only one succeeds.
+    """
     local = local_path(path)
     if local is not None:
         os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = os.path.join(os.path.dirname(local), f".tmp-{os.path.basename(local)}")
+        tmp = os.path.join(os.path.dirname(local), f".tmp-{uuid.uuid4().hex}-{os.path.basename(local)}")
         with open(tmp, "w", encoding="utf-8") as fh:
             fh.write(text)
-        os.replace(tmp, local)
+        try:
+            os.link(tmp, local)
+        finally:
+            os.remove(tmp)
         return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     final = jvm.org.apache.hadoop.fs.Path(path)
-    tmp = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".tmp-{final.getName()}")
+    tmp = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".tmp-{uuid.uuid4().hex}-{final.getName()}")
     fs = final.getFileSystem(conf)
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, final):
+    if fs.exists(final) or not fs.rename(tmp, final):
         raise OSError(f"could not publish {path}")
 
 
@@ -153,6 +161,24 @@ class Warehouse:
         return f"{self.root}/{name}/run-{run_id}/{part}"
 
 
+def publish_tables(wh: Warehouse, tables: dict[str, DataFrame],
+                   check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
+    """Write every table to a new folder, then make all of them current at once; returns them as written.
+
+    ``check`` gets the written tables before they are published. If it raises, or
+    the job stops at any point before the end, readers keep the old tables.
+    """
+    start, run = wh.current_version(), uuid.uuid4().hex
+    folders = {name: wh.data_folder(name, run) for name in tables}
+    for name, df in tables.items():
+        write_table(df, folders[name], mode="errorifexists")
+    written = {name: wh.spark.read.parquet(folder) for name, folder in folders.items()}
+    if check:
+        check(written)
+    wh.publish({name: [folder] for name, folder in folders.items()}, expected_version=start)
+    return written
+
+
 def bootstrap(spark: SparkSession, root: str, data_dir: str, names: list[str]) -> Warehouse:
     """A warehouse whose first version points at existing tables in ``data_dir``.
 
