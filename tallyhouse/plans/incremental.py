@@ -22,13 +22,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import conform
 from tallyhouse.operators.keys import assign_dense_ids, assign_dense_ids_by_bucket
 from tallyhouse.operators.merge import insert_missing, update_from
 from tallyhouse.plans import cleaning, star
 from tallyhouse.session import work_dir
 from tallyhouse.sources import schemas
 from tallyhouse.sources.tables import load, read_table
-from tallyhouse.sources.warehouse import Warehouse, bootstrap, write_once
+from tallyhouse.sources.warehouse import Warehouse, append_rows_to, bootstrap, publish_tables, write_once
 
 log = logging.getLogger("tallyhouse")
 
@@ -49,10 +50,11 @@ def new_salespersons(wh: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def _keys(df: DataFrame, *cols: str) -> DataFrame:
+    """The filled keys of a table, to look up in anti joins; repeats do no harm there."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
-    return df.select(*cols).where(cond).distinct()
+    return df.select(*cols).where(cond)
 
 
 def merge_customers(wh: DataFrame, staging: DataFrame) -> DataFrame:
@@ -90,13 +92,16 @@ def new_fact_lines(wh: DataFrame, staging: DataFrame, merged_dates: DataFrame, b
     """Delivery lines not loaded yet, keyed on the smallest merged date key of their order date.
 
     With ``batch``, only lines whose (order_id, product_id) hash falls in that
-    batch; the loaded keys are cut by the same hash before the anti join, so
-    each batch shuffles only its share of the existing fact.
+    batch, from staging that has been written. The loaded keys are then first
+    reduced to delivered ones: a small delivery is sent to the loaded fact, which
+    so needs no shuffle, however large it has grown.
     """
     lines = star.fact_sales(staging, merged_dates)
     loaded = _keys(wh, "order_id", "product_id")
     if batch is not None:
-        lines, loaded = lines.where(_batch_of(batches) == batch), loaded.where(_batch_of(batches) == batch)
+        lines = lines.where(_batch_of(batches) == batch)
+        delivered = _keys(staging, "order_id", "product_id").where(_batch_of(batches) == batch)
+        loaded = loaded.join(delivered, ["order_id", "product_id"], "left_semi")
     return lines.join(loaded, ["order_id", "product_id"], "left_anti")
 
 
@@ -108,8 +113,20 @@ def merge_fact(wh: DataFrame, staging: DataFrame, merged_dates: DataFrame) -> Da
     return wh.unionByName(new_fact_lines(wh, staging, merged_dates))
 
 
+def merged_customers(fact: DataFrame, staging: DataFrame) -> DataFrame:
+    """Customers with lines in the merged fact, without merging it.
+
+    Every delivered line with an order and a product id finds a date, so it is
+    either loaded already or will be. A line that was loaded before under another
+    customer adds none, so those are left out.
+    """
+    delivered = staging.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    new = delivered.join(_keys(fact, "order_id", "product_id"), ["order_id", "product_id"], "left_anti")
+    return fact.select("customer_id").distinct().unionByName(new.select("customer_id").distinct())
+
+
 def new_locations(wh: DataFrame, merged_fact: DataFrame, staging: DataFrame) -> DataFrame:
-    """A placeholder-filled location for each merged-fact customer the table lacks."""
+    """A placeholder-filled location for each customer of ``merged_fact`` that the table lacks."""
     buyers = merged_fact.select("customer_id").distinct().join(_keys(wh, "customer_id"), "customer_id", "left_anti")
     geo = star.dim_customers(staging).select("customer_id", "city", "state", "region")
     placed = buyers.join(geo, "customer_id", "left").select(
@@ -280,35 +297,44 @@ def _inputs(spark: SparkSession, data_dir: str, written: bool = False):
     return staging, wh
 
 
+def _appended(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Add ``rows`` to a warehouse table that starts as the one in ``data_dir``; returns the whole table."""
+    wh = bootstrap(spark, work_dir(spark, "merge"), data_dir, [name])
+    return append_rows_to(wh, name, conform(rows, schemas.WAREHOUSE[name]))
+
+
 def run_merge_customers_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, wh = _inputs(spark, data_dir)
-    return merge_customers(wh["wh_customers"], staging)
+    return _appended(spark, data_dir, "wh_customers", new_customers(wh["wh_customers"], staging))
 
 
 def run_merge_products_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of loaded products change, so the whole table is written."""
     staging, wh = _inputs(spark, data_dir)
-    return merge_products(wh["wh_products"], staging)
+    merged = conform(merge_products(wh["wh_products"], staging), schemas.DIM_PRODUCTS)
+    return publish_tables(Warehouse(spark, work_dir(spark, "merge")), {"wh_products": merged})["wh_products"]
 
 
 def run_merge_salespersons_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, wh = _inputs(spark, data_dir)
-    return merge_salespersons(wh["wh_salespersons"], staging)
+    return _appended(spark, data_dir, "wh_salespersons", new_salespersons(wh["wh_salespersons"], staging))
 
 
 def run_merge_dates_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, wh = _inputs(spark, data_dir)
-    return merge_dates(wh["wh_dates"], staging)
+    return _appended(spark, data_dir, "wh_dates", new_date_pairs(wh["wh_dates"], staging))
 
 
 def run_merge_fact_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, wh = _inputs(spark, data_dir)
-    return merge_fact(wh["wh_fact_sales"], staging, merge_dates(wh["wh_dates"], staging))
+    lines = new_fact_lines(wh["wh_fact_sales"], staging, merge_dates(wh["wh_dates"], staging))
+    return _appended(spark, data_dir, "wh_fact_sales", lines)
 
 
 def run_merge_locations_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, wh = _inputs(spark, data_dir, written=True)
-    merged_fact = merge_fact(wh["wh_fact_sales"], staging, merge_dates(wh["wh_dates"], staging))
-    return merge_locations(wh["wh_locations"], merged_fact, staging)
+    buyers = merged_customers(wh["wh_fact_sales"], staging)
+    return _appended(spark, data_dir, "wh_locations", new_locations(wh["wh_locations"], buyers, staging))
 
 
 def run_incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

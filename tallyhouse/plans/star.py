@@ -17,23 +17,26 @@ publishes all of them together.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ordering import newest_first
-from tallyhouse.operators.dedupe import latest_per_key
+from tallyhouse.operators.columns import conform, retype_columns
+from tallyhouse.operators.dedupe import latest_per_key, repeated_keys
 from tallyhouse.operators.keys import assign_dense_ids, assign_dense_ids_by_bucket
 from tallyhouse.plans import cleaning
 from tallyhouse.session import work_dir
 from tallyhouse.sources import schemas
-from tallyhouse.sources.warehouse import Warehouse, write_table
+from tallyhouse.sources.warehouse import Warehouse, publish_tables, write_table
 
 log = logging.getLogger("tallyhouse")
 
 STAGING_COLUMNS = cleaning.STAGING_COLUMNS
 FACT_COLUMNS = schemas.columns(schemas.FACT_SALES)
+LINE_KEY = ["order_id", "product_id"]
 
 # The member every unknown customer is booked to.
 UNKNOWN_MEMBER = ("Unknown", "Unknown Customer")
@@ -362,44 +365,60 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.staging(spark, data_dir)
 
 
+def loaded(spark: SparkSession, name: str, df: DataFrame, not_null: Sequence[str] = (),
+           unique: Sequence[str] = ()) -> DataFrame:
+    """Write and publish ``df`` as table ``name`` with its declared columns and types; returns it as written.
+
+    A null in a ``not_null`` column or a repeated ``unique`` key fails the load,
+    and then nothing is published.
+    """
+    def check(written: dict[str, DataFrame]) -> None:
+        if unique and not repeated_keys(written[name].select(*unique), unique).isEmpty():
+            raise ConstraintViolation(f"{name}: ({', '.join(unique)}) repeats")
+
+    typed = retype_columns(conform(df, schemas.STAR[name]), {}, not_null)
+    return publish_tables(Warehouse(spark, work_dir(spark, name)), {name: typed}, check)[name]
+
+
 def run_load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_customers(_staging(spark, data_dir))
+    return loaded(spark, "dim_customers", dim_customers(_staging(spark, data_dir)))
 
 
 def run_load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_products(_staging(spark, data_dir))
+    return loaded(spark, "dim_products", dim_products(_staging(spark, data_dir)))
 
 
 def run_load_dim_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_salesperson(_staging(spark, data_dir))
+    return loaded(spark, "dim_salesperson", dim_salesperson(_staging(spark, data_dir)))
 
 
 def run_load_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_dates(_staging(spark, data_dir))
+    return loaded(spark, "dim_dates", dim_dates(_staging(spark, data_dir)))
 
 
 def run_load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _staging(spark, data_dir)
-    return fact_sales(s, dim_dates(s))
+    return loaded(spark, "fact_sales", fact_sales(s, dim_dates(s)), LINE_KEY, LINE_KEY)
 
 
 def run_load_fact_sales_pair_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _staging(spark, data_dir)
-    return fact_sales(s, dim_dates(s), date_key="pair")
+    return loaded(spark, "fact_sales", fact_sales(s, dim_dates(s), date_key="pair"), LINE_KEY)
 
 
 def run_fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_rejects(_staging(spark, data_dir))
+    return loaded(spark, "fact_load_rejects", fact_rejects(_staging(spark, data_dir)))
 
 
 def run_load_dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _staging(spark, data_dir)
-    return dim_locations(fact_sales(s, dim_dates(s)), dim_customers(s))
+    return loaded(spark, "dim_locations", dim_locations(fact_sales(s, dim_dates(s)), dim_customers(s)),
+                  unique=["customer_id"])
 
 
 def run_publish_cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _staging(spark, data_dir)
-    return cleaned_sales(fact_sales(s, dim_dates(s)))
+    return loaded(spark, "publish_cleaned_sales", cleaned_sales(fact_sales(s, dim_dates(s))))
 
 
 def run_audit_wrong_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,18 @@ WAREHOUSE = {
     "wh_fact_sales": FACT_SALES,
 }
 
+# The tables of a newly built star, by name.
+STAR = {
+    "dim_customers": DIM_CUSTOMERS,
+    "dim_products": DIM_PRODUCTS,
+    "dim_salesperson": DIM_SALESPERSON,
+    "dim_dates": DIM_DATES,
+    "dim_locations": DIM_LOCATIONS,
+    "fact_sales": FACT_SALES,
+    "fact_load_rejects": STAGING,
+    "publish_cleaned_sales": FACT_SALES,
+}
+
 # Every table the jobs read, by name.
 TABLES = {"raw_ecommerce_data": RAW_SALES, **WAREHOUSE}
 

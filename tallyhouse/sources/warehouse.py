@@ -179,6 +179,15 @@ def publish_tables(wh: Warehouse, tables: dict[str, DataFrame],
     return written
 
 
+def append_rows_to(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Publish table ``name`` with ``rows`` added; its existing files stay as they are. Returns the whole table."""
+    start = wh.current_version()
+    folder = wh.data_folder(name, uuid.uuid4().hex)
+    write_table(rows, folder, mode="errorifexists")
+    wh.publish({name: [*wh.manifest(start)[name], folder]}, expected_version=start)
+    return wh.table(name)
+
+
 def bootstrap(spark: SparkSession, root: str, data_dir: str, names: list[str]) -> Warehouse:
     """A warehouse whose first version points at existing tables in ``data_dir``.
 

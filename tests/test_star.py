@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.plans import star as S
+from tallyhouse.sources import schemas
 from tallyhouse.sources.warehouse import Warehouse
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -98,3 +99,13 @@ def test_star_switches(spark, sf0001):
     wrong = pair["fact_sales"].join(pair["dim_dates"], "date_id").join(
         s.select("order_id", F.col("delivery_date").alias("own")), "order_id").where("delivery_date != own")
     assert wrong.count() == 0
+
+
+def test_loads_refuse_null_and_repeated_keys(spark):
+    line = ("O1", "C1", "P1", "E1", 1, 1, None, None, None)
+    fact = lambda *rows: spark.createDataFrame(rows, schemas.FACT_SALES)
+    assert S.loaded(spark, "fact_sales", fact(line), S.LINE_KEY, S.LINE_KEY).count() == 1
+    with pytest.raises(Exception, match="null in required column product_id"):
+        S.loaded(spark, "fact_sales", fact(line, ("O2", "C1", None, *line[3:])), S.LINE_KEY, S.LINE_KEY)
+    with pytest.raises(S.ConstraintViolation, match="order_id, product_id"):
+        S.loaded(spark, "fact_sales", fact(line, line), S.LINE_KEY, S.LINE_KEY)
