@@ -103,6 +103,8 @@ def run_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes over all documents."""
-    return sharding.shard_documents(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
+    return sharding.shard_documents(docs, -(-total // 16)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -2,8 +2,8 @@
 
 Documents are points in a space of metadata dimensions, weighted by their bytes.
 Starting from one cell, every cell is cut at the weighted median of its widest
-dimension until its leaves hold the target bytes. Documents with like metadata
-so share a shard, and shards can be skipped by their value ranges.
+dimension until its leaves hold the target bytes. Documents of like size so share
+a shard, and shards can be skipped by their value ranges.
 
 All cells of a level are cut together. Medians are found from histograms that
 Spark adds up, refined inside the bin that holds the median; the driver sees one
@@ -13,6 +13,7 @@ bounded histogram per cell, never the documents.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil, log2
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -47,9 +48,8 @@ def assign_shards(docs: DataFrame, dimensions: list[str], weight: str, depth: in
     """Add ``shard``, from 0 to 2 ** depth - 1, so that shards have nearly equal sums of ``weight``.
 
     ``dimensions`` are whole-number columns without nulls. A value that weighs
-    more than ``tolerance`` of its cell, such as a text with very many copies,
-    is divided by a hash of ``key``; everything else stays together. An empty
-    table stays empty.
+    more than ``tolerance`` of its cell is divided by a hash of ``key``; rows with
+    equal values and keys always stay together. An empty table stays empty.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.withColumn("shard", F.lit(0))
@@ -112,13 +112,17 @@ def _find_cuts(docs: DataFrame, dimensions: list[str], weight: str, cells: list[
         open_cells = still
 
 
-def shard_documents(docs: DataFrame, depth: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Put every document into one of 2 ** depth shards of nearly equal bytes.
+def shard_documents(docs: DataFrame, target_bytes: int, id_col: str = "doc_id", text_col: str = "text",
+                    heavy: float = 0.1) -> DataFrame:
+    """Put every document into shards of nearly equal bytes, none above ``target_bytes`` by much.
 
-    The dimensions are the text's size and its checksum, so equal texts share a
-    shard unless there are too many of them for one. Returns the id, ``size``
-    (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and ``slot``, the row's
-    number within its shard from 0.
+    The tree is cut until its leaves reach the target; all leaves lie equally
+    deep, as every cut halves the bytes. The dimensions are the text's size and
+    its checksum, which both follow from the text alone, so equal texts share a
+    shard whatever their other columns say. Only texts whose copies weigh more
+    than the share ``heavy`` of a shard are divided, or shards couldn't be equal.
+    Returns the id, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and
+    ``slot``, the row's number within its shard from 0.
 
     A null text has the size and checksum of an empty one. Repeated rows each
     get a slot of their own.
@@ -128,7 +132,14 @@ def shard_documents(docs: DataFrame, depth: int = 4, id_col: str = "doc_id", tex
     docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
                 F.crc32(text.cast("binary")).alias("text_crc32")).write.parquet(folder)
     points = docs.sparkSession.read.parquet(folder)
-    placed = assign_shards(points, ["size", "text_crc32"], "size", depth, "doc_id")
+    total = points.agg(F.sum("size")).first()[0] or 0
+    depth = max(0, ceil(log2(total / target_bytes))) if total else 0
+    weights = points.groupBy("size", "text_crc32").agg(F.sum("size").alias("weight"))
+    # At most 2 ** depth / heavy groups can be that heavy.
+    divided = weights.where(F.col("weight") > heavy * total / 2 ** depth).select("size", "text_crc32", F.lit(True).alias("divided"))
+    unit = F.when(F.col("divided"), F.xxhash64("doc_id")).otherwise(F.xxhash64("size", "text_crc32"))
+    keyed = points.join(F.broadcast(divided), ["size", "text_crc32"], "left").select(*points.columns, unit.alias("unit"))
+    placed = assign_shards(keyed, ["size", "text_crc32"], "size", depth, "unit")
     numbered = assign_dense_ids(placed, ["shard", "text_crc32", "size", "doc_id"], "_number")
     first = numbered.groupBy("shard").agg(F.min("_number").alias("_first"))  # one row per shard
     return numbered.join(F.broadcast(first), "shard").select(

@@ -132,7 +132,8 @@ def test_chat_marks_cannot_be_forged(spark):
 def test_shards_are_even_and_slots_gapless(spark, no_docs):
     # Nearly half of the rows are copies of one text.
     docs = [(i, "copy " * 20 if i % 9 < 4 else f"{i} " * (i % 97)) for i in range(3000)] + [(None, None), (7, "x"), (7, "x")]
-    rows = sharding.shard_documents(spark.createDataFrame(docs, "doc_id bigint, text string"), depth=3).collect()
+    total = sum(len(t or "") + 1 for _, t in docs)
+    rows = sharding.shard_documents(spark.createDataFrame(docs, "doc_id bigint, text string"), total // 8 + 1).collect()
     sizes, slots = defaultdict(int), defaultdict(list)
     for row in rows:
         sizes[row.shard] += row.size
@@ -140,7 +141,19 @@ def test_shards_are_even_and_slots_gapless(spark, no_docs):
     assert len(rows) == len(docs) and sorted(sizes) == list(range(8))
     assert max(sizes.values()) < 1.15 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sharding.shard_documents(no_docs).count() == 0
+    assert sharding.shard_documents(no_docs, 100).count() == 0
+
+
+def test_equal_texts_share_a_shard(spark):
+    """Also where texts have few different lengths and other columns differ."""
+    docs = [(2 * i + k, f"{i:05d}" * (1 + i % 50)) for i in range(2000) for k in range(2)]
+    rows = sharding.shard_documents(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                    sum(len(t) + 1 for _, t in docs) // 16 + 1).collect()
+    shard, sizes = {r.doc_id: r.shard for r in rows}, defaultdict(int)
+    for r in rows:
+        sizes[r.shard] += r.size
+    assert all(shard[2 * i] == shard[2 * i + 1] for i in range(2000))
+    assert len(sizes) == 16 and max(sizes.values()) < 1.15 * min(sizes.values())
 
 
 def test_forward_recursion_is_exact(monkeypatch):
@@ -155,6 +168,7 @@ def test_forward_recursion_is_exact(monkeypatch):
         return np.log10(state.sum())
 
     monkeypatch.setattr(language_model, "_PIECE", 6)
+    monkeypatch.setattr(language_model, "_LONGEST", 6)
     assert np.allclose(model.log10_likelihood(documents), [plainly(d) for d in documents])
 
 
