@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.text import most_frequent
 from tallyhouse.session import work_dir
 
 TOP, ENDINGS = 2048, 2048
@@ -56,7 +57,7 @@ def word_id(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def _token_batches(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[tuple[list[int], list[np.ndarray], _Words]]:
+def _token_batches(batch: pa.RecordBatch, most: int = 12_000_000) -> Iterator[tuple[list[int], list[np.ndarray], _Words]]:
     """Row numbers and word numbers of the texts, in groups of about ``most`` characters."""
     rows, found, size, words = [], [], 0, _Words()
     for i, text in enumerate(batch.column("text").to_pylist()):
@@ -114,8 +115,8 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame, frequent: int = 200_000) -> Vocabulary:
-    """The ``frequent`` most frequent words of ``counts``, and totals over all of them."""
-    table = counts.orderBy(F.desc("n"), "id").limit(frequent).toPandas()
+    """The most frequent words of ``counts``, at most ``frequent``, and totals over all words."""
+    table = most_frequent(counts, "n", frequent)[0].toPandas().sort_values(["n", "id"], ascending=[False, True], ignore_index=True)
     classes = table["ending"].to_numpy(np.int64)
     classes[:TOP] = np.arange(min(TOP, len(table)))
     totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
@@ -159,31 +160,34 @@ class HiddenMarkovModel:
         return out
 
     def _add_counts(self, pieces: list[np.ndarray], first: np.ndarray, out: np.ndarray) -> None:
+        """Forward and backward pass over pieces side by side; counts are added up for all steps at once."""
         steps, live, symbols = _side_by_side(pieces)
-        move, states = self.move, len(self.start)
-        local = [self.emit[symbols[t, :live[t]]] for t in range(steps)]
-        forward, scale = [], []
+        begins = np.concatenate([[0], np.cumsum(live)])  # where each step's rows begin in the arrays below
+        symbols = symbols[np.arange(len(pieces)) < live[:, None]]
+        local, states = self.emit[symbols], len(self.start)
+        forward, scale = np.empty_like(local), np.empty((len(local), 1))
+        here = np.where(first[:, None], self.start, self.resume)
         for t in range(steps):
-            here = np.where(first[:, None], self.start, self.resume) if t == 0 else forward[-1][:live[t]] @ move
-            here *= local[t]
-            scale.append(here.sum(1, keepdims=True))
-            here /= scale[-1]
-            forward.append(here)
-        backward = np.ones_like(forward[0])
+            rows = slice(begins[t], begins[t + 1])
+            here = (here[:live[t]] @ self.move if t else here) * local[rows]
+            scale[rows] = size = here.sum(1, keepdims=True)
+            here /= size
+            forward[rows] = here
+        local /= scale
+        after, ahead = np.empty_like(local), np.empty_like(local)
+        backward = np.ones((len(pieces), states))
         for t in range(steps - 1, -1, -1):
-            n = live[t]
-            seen = forward[t] * backward[:n]
-            for s in range(states):
-                out[:CLASSES, s] += np.bincount(symbols[t, :n], seen[:, s], CLASSES) if n > 64 else 0
-            if n <= 64:
-                np.add.at(out, symbols[t, :n], seen)
-            ahead = backward[:n] * local[t] / scale[t]
-            if t:
-                out[CLASSES:CLASSES + states] += forward[t - 1][:n].T @ ahead * move
-                backward[:n] = ahead @ move.T
-            else:
-                out[-2] += seen[first].sum(0)
-                out[-1] += seen.sum(0)
+            rows = slice(begins[t], begins[t + 1])
+            after[rows] = backward[:live[t]]
+            ahead[rows] = now = backward[:live[t]] * local[rows]
+            backward[:live[t]] = now @ self.move.T
+        after *= forward
+        for s in range(states):
+            out[:CLASSES, s] += np.bincount(symbols, after[:, s], CLASSES)
+        before = np.arange(live[0], len(local)) - np.repeat(live[:-1], live[1:])  # the same piece, one step earlier
+        out[CLASSES:CLASSES + states] += forward[before].T @ ahead[live[0]:] * self.move
+        out[-2] += after[:live[0]][first].sum(0)
+        out[-1] += after[:live[0]].sum(0)
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> HiddenMarkovModel:
