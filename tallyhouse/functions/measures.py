@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,15 +22,32 @@ class MeasureConfig:
     """Assumptions behind the measures.
 
     ``cost_ratio`` is the cost of goods as a share of the gross line amount;
-    profit is net revenue less that cost.
+    profit is net revenue less that cost. ``discount_scale`` is the discount that
+    means the whole price: 1 for fractions, 100 for percentages.
+    ``exclude_returns`` leaves returned lines out. The last two take effect in
+    ``counted_lines``.
     """
 
     cost_ratio: Decimal = Decimal("0.70")
+    discount_scale: int = 1
+    exclude_returns: bool = False
 
 
 DEFAULT = MeasureConfig()
 
 
+def counted_lines(lines: DataFrame, cfg: MeasureConfig = DEFAULT) -> DataFrame:
+    """The sale lines that the measures count, with the discount as a fraction.
+
+    Lines without a return status count as kept.
+    """
+    if cfg.exclude_returns:
+        lines = lines.where(~F.col("return_status").eqNullSafe("Returned"))
+    if cfg.discount_scale != 1:
+        lines = lines.withColumn("discount", (F.col("discount") / cfg.discount_scale).cast("decimal(9,6)"))
+    return lines
+
+
 def _discount() -> Column:
     return F.coalesce(F.col("discount"), F.lit(Decimal("0.00")).cast("decimal(5,2)"))
 

@@ -63,7 +63,7 @@ def refresh_dashboard(wh: Warehouse, tables: dict[str, DataFrame], s: reports.Sl
     """
     spark = wh.spark
     sliced = reports.sliced_sales(*[tables[f"wh_{n}"] for n in ("fact_sales", "dates", "products", "customers")], s)
-    lines = snapshot(sliced, f"{work_dir(spark, 'dashboard')}/lines")
+    lines = snapshot(M.counted_lines(sliced, cfg), f"{work_dir(spark, 'dashboard')}/lines")
     written = publish_tables(wh, dashboard_tables(lines, tables["wh_customers"], tables["wh_salespersons"], cfg))
     rows = [(page, name, written[name].count()) for page, names in PAGES.items() for name in names]
     return spark.createDataFrame(rows, "page string, table_name string, row_count bigint")

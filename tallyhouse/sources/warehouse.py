@@ -38,8 +38,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a lineage cut that survives lost executors."""
-    write_table(df, path)
+    """Write ``df`` to ``path`` and read it back: a lineage cut that survives lost executors.
+
+    Fails when ``path`` exists already, so no earlier copy is ever lost.
+    """
+    write_table(df, path, mode="errorifexists")
     return df.sparkSession.read.parquet(path)
 
 
