@@ -14,16 +14,19 @@ entries that can reach the threshold are ever computed:
   bounds it again: bits in which two maps differ stand for columns that only
   one row has. That discards nearly all pairs before their full rows are fetched.
 * A column with many documents is not expanded into pairs. Its rows are first
-  compared with a few hub rows of that column; groups of near copies grow
-  together through the hubs, and only rows that are still in different
-  components are then compared with each other.
+  compared with a few hub rows of that column, through which groups of near
+  copies grow together. That is repeated with new hubs while it clearly shrinks
+  the number of pairs in different components; only those that are left in
+  the end are compared with each other.
 
 The surviving entries are computed exactly, in batches, from the full rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +39,9 @@ from tallyhouse.session import work_dir
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SMALL = 500_000  # rows of two numbers that may be broadcast
-# Each hub of a column is the row whose number comes first under another mask.
-_HUB_MASKS = (0, 0x5555555555555555, 0x3C96A5F00F69C33C)
+_FEW_PAIRS = 100_000  # that many pairs are compared directly rather than through further hubs
+# Besides its most typical row, a column's hubs are the rows whose numbers come first under these masks.
+_HUB_MASKS = (0, 0x5555555555555555)
 
 
 def ngram_row(text: str | None, width: int) -> np.ndarray:
@@ -161,6 +165,11 @@ def _can_meet(x: Column, y: Column, percent: int) -> Column:
     return _similar_at_most(x["size"] + y["size"] - 2 * most, x["size"], y["size"], percent)
 
 
+def _can_be_smaller(x: Column, percent: int) -> Column:
+    """Whether row x can be similar enough to a row of its size or larger if this is the first column they share."""
+    return x["place"] * (100 + percent) <= x["size"] * (100 - percent)
+
+
 def exact_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Of the pairs (a, b) of row numbers, those with enough overlap, computed from the full rows."""
     folder = work_dir(pairs.sparkSession, "ngram-rows")
@@ -229,48 +238,57 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     shared = entries.groupBy("column").count().where("count > 1").select("column")
     entries.join(shared, "column").write.parquet(f"{folder}/shared")
     entries = spark.read.schema(entries.schema).parquet(f"{folder}/shared")
-    names = [f"hub{k}" for k in range(len(_HUB_MASKS))]
-    first = lambda mask: F.min(F.struct(F.col("x.row").bitwiseXOR(F.lit(mask)).alias("order"), "x"))["x"]
-    hubs = entries.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("x.row")).alias("members"),
-        *[first(m).alias(h) for h, m in zip(names, _HUB_MASKS)])
-    # Columns with the same rows repeat the same comparisons: the first in the common order stands for all.
-    hubs = hubs.groupBy("n", "members").agg(F.min(F.struct("column", *names)).alias("first")).select("n", "first.*")
-    entries.join(hubs, "column").write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
-
     bounds = facts.select("row", "doc", "size", "bits")
 
-    def described(pairs: DataFrame) -> DataFrame:
+    def link(met: DataFrame, name: str) -> DataFrame:
+        """The links among rows x and y that meet in a column, each pair compared once."""
+        pairs = met.where(_can_meet(F.col("x"), F.col("y"), percent)).select(
+            F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
         for side in ("a", "b"):
             pairs = pairs.join(bounds.select(F.col("row").alias(side), *[
                 F.col(c).alias(f"{side}_{c}") for c in ("doc", "size", "bits")]), side)
-        return pairs.where(_similar_at_most(_differing_bits("a_bits", "b_bits"), F.col("a_size"), F.col("b_size"), percent)) \
-            .select("a", "b", "a_doc", "b_doc")
-
-    def pairs_of(met: DataFrame, y: str) -> DataFrame:
-        """Distinct pairs of the rows x and y that meet in a column and can be similar enough."""
-        return met.where(_can_meet(F.col("x"), F.col(y), percent)).select(
-            F.least("x.row", f"{y}.row").alias("a"), F.greatest("x.row", f"{y}.row").alias("b")).distinct()
-
-    to_hubs = pairs_of(entries.select("x", F.explode(F.array(*names)).alias("hub")).where("x.row != hub.row"), "hub")
-    described(to_hubs).write.parquet(f"{folder}/hub_pairs")
-    exact_links(spark.read.parquet(f"{folder}/hub_pairs"), docs, width, percent).write.parquet(f"{folder}/links0")
-    links = spark.read.parquet(f"{folder}/links0")
-    grown = _components(links)
-
-    # In a column of two rows the only pair has been compared; elsewhere compare what is still apart.
-    is_hub = F.col("x.row").isin(*[F.col(h)["row"] for h in names])
-    open_entries = entries.where(F.col("n") > 2).withColumn("row", F.col("x.row")).join(grown, "row", "left") \
-        .select("column", "x", is_hub.alias("hub"), F.coalesce("component", "row").alias("component"))
-    apart = open_entries.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low != high").select("column")
-    open_entries = open_entries.where("not hub").join(apart, "column").select("column", "x", "component")
-    others = open_entries.select("column", F.col("x").alias("y"), F.col("component").alias("other"))
-    rest = pairs_of(open_entries.join(others, "column").where("x.row < y.row and component != other"), "y")
-    described(rest).write.parquet(f"{folder}/rest_pairs")
-    exact_links(spark.read.parquet(f"{folder}/rest_pairs"), docs, width, percent).write.parquet(f"{folder}/links1")
-    grown = _components(links.unionByName(spark.read.parquet(f"{folder}/links1")))
+        pairs.where(_similar_at_most(_differing_bits("a_bits", "b_bits"), F.col("a_size"), F.col("b_size"), percent)) \
+            .select("a", "b", "a_doc", "b_doc").write.parquet(f"{folder}/pairs-{name}")
+        exact_links(spark.read.parquet(f"{folder}/pairs-{name}"), docs, width, percent).write.parquet(f"{folder}/links-{name}")
+        return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links-{name}")
+
+    links, before = spark.createDataFrame([], "a bigint, b bigint"), None
+    entries = entries.withColumn("component", F.col("x.row"))
+    for turn in count():
+        hubs = _hubs(entries)
+        if turn == 0:
+            # Columns with the same rows repeat the same comparisons: the first in the common order stands for all.
+            hubs = hubs.groupBy("n", "members").agg(F.min(F.struct("column", "hubs")).alias("first")).select("first.*")
+        entries.join(hubs.select("column", "hubs"), "column").write.parquet(f"{folder}/entries-{turn}")
+        entries = spark.read.parquet(f"{folder}/entries-{turn}")
+        to_hubs = entries.select("x", "component", F.explode("hubs").alias("hub")).select("x", "component", "hub.*") \
+            .where("component != other")
+        links = links.unionByName(link(to_hubs, str(turn)))
+        grown = _components(links)
+        # Hubs have met all rows of their column.
+        left = entries.where(~F.array_contains(F.transform("hubs", lambda h: h["y"]["row"]), F.col("x.row"))) \
+            .select("column", "x", F.col("x.row").alias("row")).join(grown, "row", "left") \
+            .select("column", "x", F.coalesce("component", "row").alias("component"))
+        left.write.parquet(f"{folder}/left-{turn}")
+        left = spark.read.parquet(f"{folder}/left-{turn}")
+        apart = left.groupBy("column", "component").agg(
+            F.count(F.lit(1)).cast("double").alias("n"), F.count_if(_can_be_smaller(F.col("x"), percent)).alias("smaller")) \
+            .groupBy("column").agg((F.sum("n") * F.sum("smaller") - F.sum(F.col("n") * F.col("smaller"))).alias("pairs")) \
+            .where("pairs > 0")
+        entries = left.join(apart.select("column"), "column")
+        pairs = apart.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0]
+        if pairs <= _FEW_PAIRS or before is not None and pairs > 0.7 * before:
+            break
+        before = pairs
+
+    # Similar rows are of similar size: the larger one is in the same class of sizes as the smaller one or in the next.
+    size_class = F.floor(F.log(F.col("x.size")) / (-1.01 * math.log(percent / 100))) if percent < 100 else F.col("x.size")
+    smaller = entries.where(_can_be_smaller(F.col("x"), percent)).withColumn("class", size_class)
+    larger = entries.select("column", F.col("x").alias("y"), F.col("component").alias("other"),
+                            F.explode(F.array(size_class, size_class - 1)).alias("class"))
+    rest = smaller.join(larger, ["column", "class"]).where(
+        (F.struct("x.size", "x.row") < F.struct("y.size", "y.row")) & (F.col("component") != F.col("other")))
+    grown = _components(links.unionByName(link(rest, "rest")))
 
     named = facts.select("row", "doc").join(grown, "row", "left").withColumn("component", F.coalesce("component", "row"))
     smallest = named.groupBy("component").agg(F.min("doc").alias("component_id"))
@@ -280,6 +298,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _hubs(entries: DataFrame) -> DataFrame:
+    """Per column: its number of rows ``n``, a checksum of its ``members``, and its ``hubs`` with their components.
+
+    The most typical row has the fewest rarer columns before this one: edited
+    copies have columns of their own, the text that they were made from has none.
+    """
+    hub = F.struct(F.col("x").alias("y"), F.col("component").alias("other"))
+    first = lambda order: F.min(F.struct(order.alias("order"), F.col("x.row").alias("row"), hub.alias("hub")))["hub"]
+    return entries.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("x.row")).alias("members"),
+        F.array_distinct(F.array(first(F.col("x.place") / F.col("x.size")), *[
+            first(F.col("x.row").bitwiseXOR(F.lit(mask))) for mask in _HUB_MASKS])).alias("hubs"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``row`` and ``component`` of every row that has a link."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("key"))

@@ -69,14 +69,8 @@ def test_bit_maps_never_differ_more_than_their_rows(spark):
         assert row.bits <= most and (row.bits - most) % 2 == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    rng = random.Random(3)
-    vocabulary, texts = [f"w{i}" for i in range(300)], ["", None, "a b", "A b", "a b c"]
-    for size, copies in ((6, 3), (40, 25), (90, 40), (150, 1)):
-        words = [rng.choice(vocabulary) for _ in range(size)]
-        for _ in range(copies):  # each copy changes the one before, so ends of the chain differ a lot
-            texts.append(" ".join(words))
-            words[rng.randrange(size)] = rng.choice(vocabulary)
+def brute_force_groups(texts):
+    """Size of each text's set of 4-grams and the first text that links of similarity 0.85 lead to."""
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -87,9 +81,41 @@ def test_near_duplicates_equal_brute_force(spark):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
+    return {i: (len(sets[i]), label[i]) for i in range(len(sets))}
+
+
+def chained_copies(rng, vocabulary):
+    """Each copy changes the one before, so ends of a chain differ a lot."""
+    texts = ["", None, "a b", "A b", "a b c"]
+    for size, copies in ((6, 3), (40, 25), (90, 40), (150, 1)):
+        words = [rng.choice(vocabulary) for _ in range(size)]
+        for _ in range(copies):
+            texts.append(" ".join(words))
+            words[rng.randrange(size)] = rng.choice(vocabulary)
+    return texts
+
+
+def copies_of_one(rng, vocabulary):
+    """Many copies of one text and of an edited one, from hardly changed to too different to be linked, of several lengths."""
+    texts, base = [], [rng.choice(vocabulary) for _ in range(160)]
+    for k in range(320):
+        words = base[:]
+        if k % 4 == 0:
+            words[20:60] = vocabulary[:40]
+        for _ in range(rng.randrange(9)):
+            words[rng.randrange(160)] = rng.choice(vocabulary)
+        texts.append(" ".join(words[:rng.choice((160, 160, 150, 138, 110))]))
+    return texts
+
+
+@pytest.mark.parametrize("few_pairs", [0, 100_000])
+@pytest.mark.parametrize("make", [chained_copies, copies_of_one])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, make, few_pairs):
+    monkeypatch.setattr(near_duplicates, "_FEW_PAIRS", few_pairs)
+    texts = make(random.Random(3), [f"w{i}" for i in range(300)])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()}
-    assert got == {i: (len(sets[i]), label[i]) for i in range(len(sets))}
+    assert got == brute_force_groups(texts)
 
 
 def test_phrases_equal_brute_force(spark):
