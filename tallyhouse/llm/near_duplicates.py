@@ -39,7 +39,9 @@ from tallyhouse.session import work_dir
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SMALL = 500_000  # rows of two numbers that may be broadcast
-_FEW_PAIRS = 100_000  # that many pairs are compared directly rather than through further hubs
+_BATCH = 2_500  # texts whose n-grams a task holds at once
+# So many possible pairs for each row are looked through directly, which costs less than reading its text again.
+_PAIRS_A_ROW = 500
 # Besides its most typical row, a column's hubs are the rows whose numbers come first under these masks.
 _HUB_MASKS = (0, 0x5555555555555555)
 
@@ -92,9 +94,11 @@ def _differing_bits(a: str, b: str) -> Column:
 def _map_rows(docs: DataFrame, schema: str, make, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``make(list of texts, batch)`` to the batches of ``docs``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = make(batch.column("text").to_pylist(), batch)
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | columns)
+        for whole in batches:
+            for start in range(0, whole.num_rows, _BATCH):
+                batch = whole.slice(start, _BATCH)
+                columns = make(batch.column("text").to_pylist(), batch)
+                yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | columns)
 
     return docs.mapInArrow(run, schema)
 
@@ -253,6 +257,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
         return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links-{name}")
 
     links, before = spark.createDataFrame([], "a bigint, b bigint"), None
+    few_pairs = _PAIRS_A_ROW * facts.count()
     entries = entries.withColumn("component", F.col("x.row"))
     for turn in count():
         hubs = _hubs(entries)
@@ -277,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
             .where("pairs > 0")
         entries = left.join(apart.select("column"), "column")
         pairs = apart.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0]
-        if pairs <= _FEW_PAIRS or before is not None and pairs > 0.7 * before:
+        if pairs <= few_pairs or before is not None and pairs > 0.7 * before:
             break
         before = pairs
 

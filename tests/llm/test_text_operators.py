@@ -108,10 +108,10 @@ def copies_of_one(rng, vocabulary):
     return texts
 
 
-@pytest.mark.parametrize("few_pairs", [0, 100_000])
+@pytest.mark.parametrize("pairs_a_row", [0, 500])
 @pytest.mark.parametrize("make", [chained_copies, copies_of_one])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, make, few_pairs):
-    monkeypatch.setattr(near_duplicates, "_FEW_PAIRS", few_pairs)
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, make, pairs_a_row):
+    monkeypatch.setattr(near_duplicates, "_PAIRS_A_ROW", pairs_a_row)
     texts = make(random.Random(3), [f"w{i}" for i in range(300)])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, 4, 85).collect()}
