@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Words of 64 bits in the bitmap of looked-up keys (a power of two); one row each when broadcast.
+BITMAP_WORDS = 1 << 20
+
 
 def _non_null(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -39,6 +42,25 @@ def _group_of(keys: Sequence[str]) -> list[Column]:
     return [*map(F.col, keys), F.when(~_non_null(keys), F.monotonically_increasing_id()).alias("_row")]
 
 
+def split_by_keys(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` that may hold a key of ``found``, and the rows that surely hold none.
+
+    Every row with a key of ``found`` is in the first part, along with a few
+    others that an exact step has to tell apart; rows with a null key are in the
+    second. The keys are broadcast as a bitmap of their hashes, whose size has a
+    bound whatever their number, so neither part is shuffled. With very many
+    keys more rows land in the first part.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(hashed, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1)).alias("_word")
+    bit = hashed.bitwiseAND(F.lit(63)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
+    words = found.where(_non_null(keys)).groupBy(word).agg(bits)
+    marked = df.select("*", word).join(F.broadcast(words), "_word", "left").select(
+        *df.columns, (_non_null(keys) & (F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1)).alias("_may"))
+    return marked.where(F.col("_may")).drop("_may"), marked.where(~F.col("_may")).drop("_may")
+
+
 def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose (non-null) key occurs on more than one row.
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_day_first_date
 from tallyhouse.functions.ordering import newest_first, oldest_first
 from tallyhouse.functions.text import standardize
-from tallyhouse.operators.dedupe import drop_repeated_keys, first_per_key, latest_per_key, repeated_keys
+from tallyhouse.operators.dedupe import drop_repeated_keys, first_per_key, latest_per_key, repeated_keys, split_by_keys
 from tallyhouse.session import work_dir
 from tallyhouse.sources import schemas
 from tallyhouse.sources.tables import load, read_table
@@ -124,7 +124,8 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     invalid = parsed.where(~_dates_valid()).select(*RAW_COLUMNS, F.lit("invalid_date").alias("reason"))
     valid = parsed.where(_dates_valid())
     repeated_ids = repeated_keys(valid.where(F.col("order_id").isNotNull()).select("order_id"), ["order_id"])
-    repeated = valid.join(repeated_ids.select("order_id"), "order_id", "left_semi").select(
+    suspects, _ = split_by_keys(valid, repeated_ids.select("order_id"), ["order_id"])
+    repeated = suspects.join(repeated_ids.select("order_id"), "order_id", "left_semi").select(
         *RAW_COLUMNS, F.lit("repeated_order_id").alias("reason")
     )
     return invalid.unionByName(repeated)
