@@ -61,19 +61,26 @@ def split_by_keys(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> tuple
     return marked.where(F.col("_may")).drop("_may"), marked.where(~F.col("_may")).drop("_may")
 
 
+def _split_repeated_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key may be on several rows, and rows whose key surely isn't."""
+    return split_by_keys(df, repeated_keys(df.where(_non_null(keys)).select(*keys), keys).select(*keys), keys)
+
+
 def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose (non-null) key occurs on more than one row.
 
     All copies go, identical ones too. Rows with a null key component are kept.
-    One aggregate counts the rows of each key and keeps each column's value:
-    a single scan and a single shuffle, and a hot key is reduced to one
-    partial row per task on the map side. Only groups of one row survive, so
-    the per-column values always come from that row; keeping columns apart
-    (not as one row struct) lets Spark prune the ones a consumer never reads.
+    Only the keys are counted over all rows. Rows whose key can't be repeated
+    pass through without a shuffle; the others are counted with their values,
+    where a hot key is reduced to one partial row per task on the map side.
+    Only groups of one row survive, so the per-column values always come from
+    that row; keeping columns apart (not as one row struct) lets Spark prune the
+    ones a consumer never reads.
     """
+    suspects, single = _split_repeated_keys(df, keys)
     values = [F.any_value(c).alias(c) for c in df.columns if c not in keys]
-    grouped = df.groupBy(*_group_of(keys)).agg(F.count(F.lit(1)).alias("_n"), *values)
-    return grouped.where(F.col("_n") == 1).select(*df.columns)
+    counted = suspects.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *values)
+    return single.unionByName(counted.where(F.col("_n") == 1).select(*df.columns))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

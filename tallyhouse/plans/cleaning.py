@@ -13,8 +13,8 @@ Steps, in this order (the order matters):
    Rows without an order id always stay.
 6. Trim and upper-case the descriptive text columns.
 
-Everything is one lazy plan with a single row shuffle (on ``order_id``), so
-the whole pass runs as one Spark job. ``run_clean_job`` also writes the
+Everything is one lazy plan. Only order ids, and the few whole rows whose id may
+be repeated, are shuffled. ``run_clean_job`` also writes the
 staging table, a backup copy and the quarantined rows.
 """
 

@@ -2,11 +2,44 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyhouse.operators import dedupe as D
 from tallyhouse.plans import cleaning
 from tests.compare import spark_rows
 
 
+@pytest.fixture(scope="module")
+def keyed(spark):
+    """2,000 rows in five partitions; keys 0-99 occur twice, every 50th row has no key."""
+    ids = spark.range(0, 2000, 1, 5)
+    key = F.when(F.col("id") % 50 != 7, F.when(F.col("id") >= 1900, F.col("id") - 1900).otherwise(F.col("id")))
+    return ids.select(key.cast("string").alias("k"), "id", (F.floor(F.col("id") / 400)).cast("int").alias("part"))
+
+
+def _expected(keyed, keep_first):
+    groups = {}
+    for r in sorted(keyed.collect(), key=lambda r: r.id):
+        groups.setdefault(r.k if r.k is not None else ("none", r.id), []).append(r.id)
+    return sorted(g[0] for g in groups.values() if keep_first or len(g) == 1)
+
+
+@pytest.mark.parametrize("words", [1, 4, 1 << 20])
+@pytest.mark.parametrize("keep_first", [False])
+def test_exact_whatever_the_bitmap_holds(keyed, monkeypatch, words, keep_first):
+    monkeypatch.setattr(D, "BITMAP_WORDS", words)
+    out = D.first_per_key(keyed, ["k"], [F.col("id")]) if keep_first else D.drop_repeated_keys(keyed, ["k"])
+    assert sorted(r.id for r in out.collect()) == _expected(keyed, keep_first)
+
+
+@pytest.mark.parametrize("keep_first", [False])
+def test_rows_with_single_keys_are_not_shuffled(keyed, keep_first):
+    out = D.first_per_key(keyed, ["k"], [F.col("id")]) if keep_first else D.drop_repeated_keys(keyed, ["k"])
+    stayed = out.where(F.col("id").between(100, 1899)).where(F.spark_partition_id() == F.col("part")).count()
+    assert stayed >= 1790
+
+
 def test_quarantine_moves_only_rows_that_may_be_repeated(spark, odd):
     raw = cleaning.raw_sales(spark, odd)
     ids = raw.where("order_id is not null").select("order_id")
