@@ -33,15 +33,6 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def _group_of(keys: Sequence[str]) -> list[Column]:
-    """Grouping columns that keep every row with a null key in a group of its own.
-
-    Such a row gets its scan position as an extra key (stable for a given
-    input file split), so it never merges with another null-key row.
-    """
-    return [*map(F.col, keys), F.when(~_non_null(keys), F.monotonically_increasing_id()).alias("_row")]
-
-
 def split_by_keys(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ``df`` that may hold a key of ``found``, and the rows that surely hold none.
 
@@ -87,11 +78,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     """Keep the first row of each key under ``order``; rows with a null key all stay.
 
     ``order`` must be a total order over the columns for a repeatable result.
-    Planned as ``row_number() == 1``, which Spark turns into a partial group
-    limit before the shuffle.
+    Only rows whose key may be repeated are shuffled and ranked, planned as
+    ``row_number() == 1``, which Spark turns into a partial group limit before
+    the shuffle.
     """
-    w = Window.partitionBy(*_group_of(keys)).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    suspects, single = _split_repeated_keys(df, keys)
+    return single.unionByName(latest_per_key(suspects, keys, order))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -26,14 +26,14 @@ def _expected(keyed, keep_first):
 
 
 @pytest.mark.parametrize("words", [1, 4, 1 << 20])
-@pytest.mark.parametrize("keep_first", [False])
+@pytest.mark.parametrize("keep_first", [False, True])
 def test_exact_whatever_the_bitmap_holds(keyed, monkeypatch, words, keep_first):
     monkeypatch.setattr(D, "BITMAP_WORDS", words)
     out = D.first_per_key(keyed, ["k"], [F.col("id")]) if keep_first else D.drop_repeated_keys(keyed, ["k"])
     assert sorted(r.id for r in out.collect()) == _expected(keyed, keep_first)
 
 
-@pytest.mark.parametrize("keep_first", [False])
+@pytest.mark.parametrize("keep_first", [False, True])
 def test_rows_with_single_keys_are_not_shuffled(keyed, keep_first):
     out = D.first_per_key(keyed, ["k"], [F.col("id")]) if keep_first else D.drop_repeated_keys(keyed, ["k"])
     stayed = out.where(F.col("id").between(100, 1899)).where(F.spark_partition_id() == F.col("part")).count()
