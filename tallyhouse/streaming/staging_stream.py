@@ -1,29 +1,24 @@
 """The raw delivery as a stream: staging, daily net revenue and late lines.
 
-One streaming query reads raw files as they land, applies the stateless part
-of the cleaning (dates, defaults, swaps, text) and keeps, per order id, a
-native streaming aggregate in Spark's state store: the number of copies seen
-and the first-arrived copy. Arrival is the micro-batch timestamp, which Spark
-records with each batch, so a replayed batch sees the same values.
-
-After every micro-batch the updated order ids become events:
-
-* ``add``    - an order id seen exactly once so far: its row joins staging;
-* ``remove`` - an order id seen more than once: every copy leaves staging,
-  including one added by an earlier batch, however far apart they arrived.
-
-Events are written into a folder per batch id (so a replayed batch
-overwrites itself) and partitioned by order month. The daily revenue table is
-recomputed only for the order months a batch touched, from the events of
-those months, and written with dynamic partition overwrite. Rows without an
-order id are never repeated copies: they are grouped by batch and content
-and all of them stay.
-
-Reading staging is ``adds`` minus ``removes`` (an anti join on order id).
+One streaming query reads raw files as they land and applies the row-by-row part
+of the cleaning (dates, defaults, swaps, text). Every micro-batch writes, each
+into a folder of its own per batch id (so a replayed batch overwrites itself):
+
+* ``rows``    - its cleaned rows, once, as they come;
+* ``removed`` - the order ids it repeats, within itself or from earlier batches,
+  however far apart the copies arrived;
+* ``late``    - its rows that arrived long after their order date;
+* ``daily``   - by how much it changes lines, revenue and net revenue of each
+  order day, where the first repeat of an order takes back what the order added.
+
+Staging is ``rows`` without the order ids in ``removed``; rows without an order
+id are never repeated copies and all stay. The daily table is the sum of its
+changes, so no day is ever recomputed.
+
 Progress lives in the query checkpoint, so a stopped job restarted on the
-same folders neither loses nor repeats rows. State grows with the number of
-order ids (no watermark can bound it: a copy may arrive any time later);
-on a cluster use the RocksDB state store provider.
+same folders neither loses nor repeats rows. Nothing is kept in executor memory
+between batches: to find earlier copies, a batch looks its order ids up in the
+written rows, of which only the narrow columns are read.
 """
 
 from __future__ import annotations
@@ -40,6 +35,10 @@ from tallyhouse.sources import schemas
 
 STAGING_COLUMNS = cleaning.STAGING_COLUMNS
 
+# What the daily table needs of a row, and the type that holds its exact sums.
+VALUES = ["order_date", "total_price", "discount"]
+SUM = "decimal(38,4)"
+
 # Lines arriving more than this many days after their order date are late.
 LATE_AFTER_DAYS = 30
 
@@ -61,25 +60,6 @@ def cleaned_rows(raw: DataFrame) -> DataFrame:
     return cleaning.standardize_text(cleaning.repaired_rows(raw)).select(*STAGING_COLUMNS)
 
 
-def order_state(cleaned: DataFrame) -> DataFrame:
-    """Copies per order id and the first-arrived copy, as a streaming aggregate.
-
-    Rows without an order id are grouped by their batch and their whole
-    content: identical ones of one batch share a group whose ``copies`` says
-    how many rows to emit, and no such group is ever counted as a repeat.
-    """
-    arrived = F.current_timestamp()
-    own = F.when(F.col("order_id").isNull(), F.struct(arrived.alias("_t"), *[F.col(c) for c in STAGING_COLUMNS]))
-    return cleaned.groupBy(F.col("order_id").alias("_oid"), own.alias("_own")).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(arrived.alias("_arrived"), *[F.col(c) for c in STAGING_COLUMNS])).alias("first"),
-    )
-
-
-def _month(d) -> F.Column:
-    return F.date_format(d, "yyyy-MM")
-
-
 def lag_days(order_date, loaded_at) -> F.Column:
     """Whole days from the order date to the UTC date the line arrived."""
     return F.datediff(utc_date(loaded_at), order_date)
@@ -91,8 +71,8 @@ class Outputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.adds = f"{self.root}/events/add"
-        self.removes = f"{self.root}/events/remove"
+        self.rows = f"{self.root}/rows"
+        self.removed = f"{self.root}/removed"
         self.late = f"{self.root}/late"
         self.daily = f"{self.root}/daily"
         self.checkpoint = f"{self.root}/_checkpoint"
@@ -106,70 +86,77 @@ class Outputs:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def add_events(self) -> DataFrame:
+    def cleaned(self) -> DataFrame:
+        """Every cleaned row with its ``batch_id``, repeated orders included."""
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGING.fields)
-        return self._read(self.adds, f"{cols}, order_month string, batch_id bigint")
+        return self._read(self.rows, f"{cols}, batch_id bigint")
 
-    def remove_events(self) -> DataFrame:
-        return self._read(self.removes, "order_id string, order_month string, batch_id bigint")
+    def _without_removed(self, df: DataFrame) -> DataFrame:
+        gone = self._read(self.removed, "order_id string, batch_id bigint").select("order_id")
+        return df.join(gone, "order_id", "left_anti").select(*df.columns)
 
     def staging(self) -> DataFrame:
-        """Staging as of the last finished batch: added rows whose order id was never repeated."""
-        gone = self.remove_events().select("order_id").distinct()
-        return self.add_events().join(gone, "order_id", "left_anti").select(*STAGING_COLUMNS)
+        """Staging as of the last finished batch: rows whose order id was never repeated."""
+        return self._without_removed(self.cleaned().select(*STAGING_COLUMNS))
 
     def daily_revenue(self) -> DataFrame:
-        d = self._read(self.daily, "order_date date, lines bigint, revenue double, net_revenue double, "
-                                   "order_month string")
-        return d.where(F.col("lines") > 0).select("order_date", "lines", "revenue", "net_revenue")
+        changes = self._read(self.daily, f"order_date date, lines bigint, revenue {SUM}, net_revenue {SUM}, "
+                                         "batch_id bigint")
+        return changes.groupBy("order_date").agg(
+            F.sum("lines").alias("lines"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("revenue", "net_revenue")],
+        ).where(F.col("lines") > 0)
 
     def late_lines(self) -> DataFrame:
         flagged = self._read(self.late, "order_id string, order_date date, loaded_at timestamp, lag_days int, "
                                         "batch_id bigint")
-        gone = self.remove_events().select("order_id").distinct()
-        return flagged.join(gone, "order_id", "left_anti").select("order_id", "order_date", "loaded_at", "lag_days")
+        return self._without_removed(flagged.select("order_id", "order_date", "loaded_at", "lag_days"))
+
 
+def order_copies(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Per order id of the batch: copies ``before`` and ``now``, and the day and value of one copy.
 
-def daily_for_months(out: Outputs, months: list[str]) -> DataFrame:
-    """Daily lines, revenue and net revenue of the given order months, from the events."""
-    adds = out.add_events().where(F.col("order_month").isin(months))
-    gone = out.remove_events().where(F.col("order_month").isin(months)).select("order_id").distinct()
-    live = adds.join(gone, "order_id", "left_anti")
-    per_day = adds.select("order_date", "order_month").distinct()
-    sums = live.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("lines"), M.revenue_sum().cast("double").alias("revenue"),
-        M.net_revenue_sum().cast("double").alias("net_revenue"))
-    return per_day.join(sums, "order_date", "left").select(
-        "order_date", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"), F.coalesce("net_revenue", F.lit(0.0)).alias("net_revenue"),
-        "order_month")
+    ``rows`` are the cleaned rows up to the batch. Day and value belong together
+    where the order has one copy before the batch, or one in all.
+    """
+    narrow = rows.where(F.col("order_id").isNotNull()).select("order_id", "batch_id", *VALUES)
+    now = narrow.where(F.col("batch_id") == batch_id)
+    before = narrow.where(F.col("batch_id") < batch_id).join(now.select("order_id"), "order_id", "left_semi")
+    earlier = F.col("batch_id") < batch_id
+    # Where there are earlier copies, only they give the values.
+    values = [F.when(F.count_if(earlier) > 0, F.max(F.when(earlier, F.col(c)))).otherwise(F.max(c)).alias(c)
+              for c in VALUES]
+    return now.unionByName(before).groupBy("order_id").agg(
+        F.count_if(earlier).alias("before"), F.count_if(~earlier).alias("now"), *values)
+
+
+def daily_changes(rows: DataFrame, copies: DataFrame, batch_id: int) -> DataFrame:
+    """What the batch adds to each order day, and what it takes back for orders it is the first to repeat."""
+    added = copies.where(F.col("before") + F.col("now") == 1).select(F.lit(1).alias("sign"), *VALUES)
+    back = copies.where(F.col("before") == 1).select(F.lit(-1).alias("sign"), *VALUES)
+    unnamed = rows.where((F.col("batch_id") == batch_id) & F.col("order_id").isNull()).select(
+        F.lit(1).alias("sign"), *VALUES)
+    revenue = F.when(F.col("sign") > 0, F.col("total_price")).otherwise(-F.col("total_price"))
+    return added.unionByName(back).unionByName(unnamed).withColumn("total_price", revenue).groupBy("order_date").agg(
+        F.sum("sign").alias("lines"), M.revenue_sum().cast(SUM).alias("revenue"),
+        M.net_revenue_sum().cast(SUM).alias("net_revenue"))
 
 
 def handle_batch(out: Outputs, late_after: int = LATE_AFTER_DAYS):
-    """The foreachBatch function: events, late flags and the touched daily months."""
-
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        updates.persist()
-        try:
-            first = F.col("first")
-            keyed = F.col("_oid").isNotNull()
-            added = updates.where(~keyed | (F.col("copies") == 1)).select(
-                F.explode(F.array_repeat(first, F.col("copies").cast("int"))).alias("first"))
-            adds = added.select(
-                *[first[c].alias(c) for c in STAGING_COLUMNS], _month(first["order_date"]).alias("order_month"))
-            removes = updates.where(keyed & (F.col("copies") > 1)).select(
-                F.col("_oid").alias("order_id"), _month(first["order_date"]).alias("order_month"))
-            adds.write.mode("overwrite").partitionBy("order_month").parquet(f"{out.adds}/batch_id={batch_id}")
-            removes.write.mode("overwrite").partitionBy("order_month").parquet(f"{out.removes}/batch_id={batch_id}")
-            lag = lag_days(F.col("order_date"), F.col("loaded_at"))
-            adds.where(lag > late_after).select("order_id", "order_date", "loaded_at", lag.alias("lag_days")) \
-                .write.mode("overwrite").parquet(f"{out.late}/batch_id={batch_id}")
-            touched = [r.m for r in updates.select(_month(first["order_date"]).alias("m")).distinct().collect()]
-        finally:
-            updates.unpersist()
-        if touched:
-            daily_for_months(out, touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("order_month").parquet(out.daily)
+    """The foreachBatch function: cleaned rows, repeated order ids, late lines and daily changes."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(f"{out.rows}/{part}")
+        rows = out.cleaned().where(F.col("batch_id") <= batch_id)
+        copies = order_copies(rows, batch_id)
+        copies.where(F.col("before") + F.col("now") > 1).select("order_id") \
+            .write.mode("overwrite").parquet(f"{out.removed}/{part}")
+        lag = lag_days(F.col("order_date"), F.col("loaded_at"))
+        rows.where((F.col("batch_id") == batch_id) & (lag > late_after)) \
+            .select("order_id", "order_date", "loaded_at", lag.alias("lag_days")) \
+            .write.mode("overwrite").parquet(f"{out.late}/{part}")
+        daily_changes(rows, copies, batch_id).write.mode("overwrite").parquet(f"{out.daily}/{part}")
 
     return handle
 
@@ -178,8 +165,8 @@ def start(spark: SparkSession, source: str, root: str, files_per_batch: int | No
           available_now: bool = True) -> StreamingQuery:
     """Start the pipeline from ``source`` into ``root`` (resumes from ``root``'s checkpoint)."""
     out = Outputs(spark, root)
-    updates = order_state(cleaned_rows(raw_stream(spark, source, files_per_batch)))
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint) \
+    cleaned = cleaned_rows(raw_stream(spark, source, files_per_batch))
+    writer = cleaned.writeStream.option("checkpointLocation", out.checkpoint) \
         .foreachBatch(handle_batch(out))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

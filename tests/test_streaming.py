@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import cleaning
+from tallyhouse.sources import schemas
 from tallyhouse.streaming import staging_stream as S
 from tests.compare import assert_same, spark_rows
 from tests.conftest import duck
@@ -84,3 +85,23 @@ def test_deliveries_of_only_single_or_only_repeated_orders(spark, scratch, odd,
     assert spark_rows(out.staging()) == spark_rows(cleaning.clean_sales(spark.read.parquet(landing)))
     assert (out.staging().count() == 0) == (copies == 2)
     assert out.late_lines().count() <= out.staging().count()
+
+
+def test_batches_keep_no_state_in_memory_and_take_back_what_repeats(spark, scratch):
+    """Three files made up for the test: an order, its copy, a third copy, and one order without an id each time."""
+    landing, root = os.path.join(scratch, "landing_thrice"), os.path.join(scratch, "stream_thrice")
+    for n, price in enumerate(["10.00", None, "30.00"]):
+        made = {"order_id": None, "order_date": "'05-03-2024'", "delivery_date": "'07-03-2024'",
+                "loaded_at": "timestamp'2024-03-06'", "total_price": f"'{price}'" if price else None}
+        rows = [{**made, "order_id": "'A'"}, made, {**made, "order_id": f"'B{n}'", "total_price": "'5.00'"}]
+        lines = " UNION ALL ".join("SELECT " + ", ".join(
+            f"CAST({row.get(f.name) or 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
+            for f in schemas.RAW_SALES.fields) for row in rows)
+        spark.sql(lines).coalesce(1).write.mode("append").parquet(landing)
+        query = S.start(spark, landing, root)
+        query.awaitTermination()
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]
+        out, batch = S.Outputs(spark, root), cleaning.clean_sales(spark.read.parquet(landing))
+        assert spark_rows(out.staging()) == spark_rows(batch)
+        want = batch.agg(F.count(F.lit(1)), F.sum("total_price").cast("double")).first()
+        assert tuple(out.daily_revenue().select("lines", "revenue").first()) == tuple(want)
