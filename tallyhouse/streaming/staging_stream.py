@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import measures as M
 from tallyhouse.functions.dates import utc_date
+from tallyhouse.operators.dedupe import split_by_keys
 from tallyhouse.plans import cleaning
 from tallyhouse.session import path_exists, work_dir
 from tallyhouse.sources import schemas
@@ -93,7 +94,8 @@ class Outputs:
 
     def _without_removed(self, df: DataFrame) -> DataFrame:
         gone = self._read(self.removed, "order_id string, batch_id bigint").select("order_id")
-        return df.join(gone, "order_id", "left_anti").select(*df.columns)
+        suspects, single = split_by_keys(df, gone, ["order_id"])
+        return single.unionByName(suspects.join(gone, "order_id", "left_anti"))
 
     def staging(self) -> DataFrame:
         """Staging as of the last finished batch: rows whose order id was never repeated."""
