@@ -105,3 +105,14 @@ def test_batches_keep_no_state_in_memory_and_take_back_what_repeats(spark, scrat
         assert spark_rows(out.staging()) == spark_rows(batch)
         want = batch.agg(F.count(F.lit(1)), F.sum("total_price").cast("double")).first()
         assert tuple(out.daily_revenue().select("lines", "revenue").first()) == tuple(want)
+
+
+def test_late_lines_of_orders_repeated_in_a_later_batch_are_taken_back(spark, scratch, odd):
+    raw = spark.read.parquet(f"{odd}/raw_ecommerce_data.parquet").where("order_id is not null")
+    late = cleaning.clean_sales(raw).where(S.lag_days(F.col("order_date"), F.col("loaded_at")) > 30)
+    ids = [r.order_id for r in late.select("order_id").orderBy("order_id").limit(6).collect()]
+    landing, root = os.path.join(scratch, "landing_late"), os.path.join(scratch, "stream_late_again")
+    for some in (ids, ids[:2]):
+        raw.where(F.col("order_id").isin(some)).coalesce(1).write.mode("append").parquet(landing)
+        out = S.run_to_end(spark, landing, root)
+    assert sorted(r.order_id for r in out.late_lines().collect()) == ids[2:]
