@@ -75,7 +75,7 @@ def test_sales_filed_by_year_can_be_read_alone(spark, scratch, odd):
     assert spark_rows(published) == before
 
 
-TABLE = T.StructType().add("id", "string").add("n", "int").add("price", "decimal(10,2)").add("at", "timestamp")
+TABLE = T.StructType().add("id", "string").add("n", "integer").add("price", "decimal(10,2)").add("at", "timestamp")
 
 
 def test_files_that_do_not_fit_are_refused_and_named(spark, scratch):
