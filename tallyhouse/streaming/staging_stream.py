@@ -93,9 +93,11 @@ class Outputs:
         return self._read(self.rows, f"{cols}, batch_id bigint")
 
     def _without_removed(self, df: DataFrame) -> DataFrame:
-        gone = self._read(self.removed, "order_id string, batch_id bigint").select("order_id")
-        suspects, single = split_by_keys(df, gone, ["order_id"])
-        return single.unionByName(suspects.join(gone, "order_id", "left_anti"))
+        return without_orders(df, self._read(self.removed, "order_id string, batch_id bigint"))
+
+    def repeated(self, batch_id: int) -> DataFrame:
+        """The order ids that one batch repeats, as it wrote them."""
+        return self._read(f"{self.removed}/batch_id={batch_id}", "order_id string, before bigint")
 
     def staging(self) -> DataFrame:
         """Staging as of the last finished batch: rows whose order id was never repeated."""
@@ -115,31 +117,37 @@ class Outputs:
         return self._without_removed(flagged.select("order_id", "order_date", "loaded_at", "lag_days"))
 
 
-def order_copies(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Per order id of the batch: copies ``before`` and ``now``, and the day and value of one copy.
+def without_orders(df: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose order id isn't in ``gone``; few others are shuffled."""
+    suspects, single = split_by_keys(df, gone, ["order_id"])
+    return single.unionByName(suspects.join(gone.select("order_id"), "order_id", "left_anti"))
+
+
+def repeated_orders(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Order ids of the batch that have several copies by now, with their number of copies ``before`` the batch.
 
-    ``rows`` are the cleaned rows up to the batch. Day and value belong together
-    where the order has one copy before the batch, or one in all.
+    ``rows`` are the cleaned rows up to the batch, of which only the ids are read.
     """
-    narrow = rows.where(F.col("order_id").isNotNull()).select("order_id", "batch_id", *VALUES)
-    now = narrow.where(F.col("batch_id") == batch_id)
-    before = narrow.where(F.col("batch_id") < batch_id).join(now.select("order_id"), "order_id", "left_semi")
-    earlier = F.col("batch_id") < batch_id
-    # Where there are earlier copies, only they give the values.
-    values = [F.when(F.count_if(earlier) > 0, F.max(F.when(earlier, F.col(c)))).otherwise(F.max(c)).alias(c)
-              for c in VALUES]
-    return now.unionByName(before).groupBy("order_id").agg(
-        F.count_if(earlier).alias("before"), F.count_if(~earlier).alias("now"), *values)
-
-
-def daily_changes(rows: DataFrame, copies: DataFrame, batch_id: int) -> DataFrame:
+    ids = rows.where(F.col("order_id").isNotNull()).select("order_id", "batch_id")
+    copies = now = ids.where(F.col("batch_id") == batch_id)
+    if batch_id > 0:
+        copies = now.unionByName(ids.where(F.col("batch_id") < batch_id).join(now.select("order_id"), "order_id", "left_semi"))
+    return copies.groupBy("order_id").agg(
+        F.count_if(F.col("batch_id") < batch_id).alias("before"), F.count(F.lit(1)).alias("copies")) \
+        .where("copies > 1").select("order_id", "before")
+
+
+def daily_changes(rows: DataFrame, repeated: DataFrame, batch_id: int) -> DataFrame:
     """What the batch adds to each order day, and what it takes back for orders it is the first to repeat."""
-    added = copies.where(F.col("before") + F.col("now") == 1).select(F.lit(1).alias("sign"), *VALUES)
-    back = copies.where(F.col("before") == 1).select(F.lit(-1).alias("sign"), *VALUES)
-    unnamed = rows.where((F.col("batch_id") == batch_id) & F.col("order_id").isNull()).select(
-        F.lit(1).alias("sign"), *VALUES)
+    values = rows.select("order_id", "batch_id", *VALUES)
+    changes = without_orders(values.where(F.col("batch_id") == batch_id), repeated).select(F.lit(1).alias("sign"), *VALUES)
+    if batch_id > 0:
+        counted = repeated.where("before = 1")
+        suspects, _ = split_by_keys(values.where(F.col("batch_id") < batch_id), counted, ["order_id"])
+        changes = changes.unionByName(
+            suspects.join(counted, "order_id", "left_semi").select(F.lit(-1).alias("sign"), *VALUES))
     revenue = F.when(F.col("sign") > 0, F.col("total_price")).otherwise(-F.col("total_price"))
-    return added.unionByName(back).unionByName(unnamed).withColumn("total_price", revenue).groupBy("order_date").agg(
+    return changes.withColumn("total_price", revenue).groupBy("order_date").agg(
         F.sum("sign").alias("lines"), M.revenue_sum().cast(SUM).alias("revenue"),
         M.net_revenue_sum().cast(SUM).alias("net_revenue"))
 
@@ -151,14 +159,12 @@ def handle_batch(out: Outputs, late_after: int = LATE_AFTER_DAYS):
         part = f"batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(f"{out.rows}/{part}")
         rows = out.cleaned().where(F.col("batch_id") <= batch_id)
-        copies = order_copies(rows, batch_id)
-        copies.where(F.col("before") + F.col("now") > 1).select("order_id") \
-            .write.mode("overwrite").parquet(f"{out.removed}/{part}")
+        repeated_orders(rows, batch_id).write.mode("overwrite").parquet(f"{out.removed}/{part}")
         lag = lag_days(F.col("order_date"), F.col("loaded_at"))
         rows.where((F.col("batch_id") == batch_id) & (lag > late_after)) \
             .select("order_id", "order_date", "loaded_at", lag.alias("lag_days")) \
             .write.mode("overwrite").parquet(f"{out.late}/{part}")
-        daily_changes(rows, copies, batch_id).write.mode("overwrite").parquet(f"{out.daily}/{part}")
+        daily_changes(rows, out.repeated(batch_id), batch_id).write.mode("overwrite").parquet(f"{out.daily}/{part}")
 
     return handle
 

@@ -116,3 +116,16 @@ def test_late_lines_of_orders_repeated_in_a_later_batch_are_taken_back(spark, sc
         raw.where(F.col("order_id").isin(some)).coalesce(1).write.mode("append").parquet(landing)
         out = S.run_to_end(spark, landing, root)
     assert sorted(r.order_id for r in out.late_lines().collect()) == ids[2:]
+
+
+def test_single_orders_are_counted_without_moving_their_values(spark):
+    """Rows made up for the test: 1,000 single orders, one order repeated within the batch, one row without an id."""
+    ids = [*map(str, range(1000)), "twice", "twice", None]
+    rows = spark.createDataFrame([(i, 0, 1.0) for i in ids], "order_id string, batch_id bigint, price double").select(
+        "order_id", "batch_id", F.to_date(F.lit("2024-03-05")).alias("order_date"),
+        F.col("price").cast("decimal(12,2)").alias("total_price"), F.lit(0).cast("decimal(5,2)").alias("discount"))
+    repeated = S.repeated_orders(rows, 0)
+    assert [tuple(r) for r in repeated.collect()] == [("twice", 0)]
+    suspects, single = S.split_by_keys(rows, repeated, ["order_id"])
+    assert suspects.count() < 10 and single.count() > 990
+    assert tuple(S.daily_changes(rows, repeated, 0).select("lines", "revenue").first()) == (1001, 1001)
