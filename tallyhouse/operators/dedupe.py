@@ -93,6 +93,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def on_newest_dates(df: DataFrame, keys: Sequence[str], date: str, when: Sequence[Column] = ()) -> DataFrame:
+    """The rows with the newest ``date`` of their key, along with a few others that an exact step has to tell apart.
+
+    For each condition in ``when``, also the rows with the newest date among
+    those of the key that meet it. Rows with a null key are left out; a null date
+    is the oldest. Dates are found by an aggregate that sorts nothing, so the rows
+    left for ranking are few, and only those have to be sorted by all their columns.
+    """
+    dated = df.withColumn("_date", F.coalesce(F.unix_date(date), F.lit(-(1 << 31))))
+    newest = [F.max("_date"), *[F.max(F.when(condition, F.col("_date"))) for condition in when]]
+    found = dated.where(_non_null(keys)).groupBy(*keys).agg(*[n.alias(f"_newest{i}") for i, n in enumerate(newest)])
+    found = found.select(*keys, F.explode(F.array(*[f"_newest{i}" for i in range(len(newest))])).alias("_date"))
+    return split_by_keys(dated, found, [*keys, "_date"])[0].drop("_date")
+
+
 def split_repeated(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
     """The rows to keep, one per non-null key, and the rows left over; a row with a null key is left over.
 

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_day_first_date
 from tallyhouse.functions.ordering import newest_first, oldest_first
 from tallyhouse.functions.text import standardize
-from tallyhouse.operators.dedupe import drop_repeated_keys, first_per_key, latest_per_key, repeated_keys, split_by_keys
+from tallyhouse.operators.dedupe import (drop_repeated_keys, first_per_key, latest_per_key, on_newest_dates, repeated_keys,
+                                         split_by_keys)
 from tallyhouse.session import work_dir
 from tallyhouse.sources import schemas
 from tallyhouse.sources.tables import load, read_table
@@ -133,7 +134,8 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 
 def latest_order_per_customer(staging: DataFrame) -> DataFrame:
     """Each customer's latest staging row (newest order date, then order id, then the rest)."""
-    return latest_per_key(staging, ["customer_id"], newest_first(["order_date", "order_id"], STAGING_COLUMNS))
+    return latest_per_key(on_newest_dates(staging, ["customer_id"], "order_date"), ["customer_id"],
+                          newest_first(["order_date", "order_id"], STAGING_COLUMNS))
 
 
 # Data rules checked on the raw delivery before any cleaning.

@@ -6,8 +6,8 @@ hanging off customers and the published cleaned sales.
 
 Dimension attributes come from each key's latest staging row (newest order
 date, then order id, then the remaining columns), so the result is the same
-however the input is partitioned. Per-key picks run as partial aggregates or
-partial group limits before the shuffle; the date-key lookup is one row per
+however the input is partitioned. Per-key picks first find each key's newest date,
+so that only rows of that date are ranked and shuffled; the date-key lookup is one row per
 calendar day and is joined after Spark measures it at runtime.
 
 ``build_star`` writes every table, checks keys and references, and only then
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ordering import newest_first
 from tallyhouse.operators.columns import conform, retype_columns
-from tallyhouse.operators.dedupe import latest_per_key, repeated_keys
+from tallyhouse.operators.dedupe import latest_per_key, on_newest_dates, repeated_keys
 from tallyhouse.operators.keys import assign_dense_ids, assign_dense_ids_by_bucket
 from tallyhouse.plans import cleaning
 from tallyhouse.session import work_dir
@@ -44,14 +44,16 @@ UNKNOWN_MEMBER = ("Unknown", "Unknown Customer")
 UNKNOWN_PLACE = "Unknown"
 
 
-def _latest() -> list:
-    return newest_first(["order_date", "order_id"], STAGING_COLUMNS)
+def _latest_rows(staging: DataFrame, key: str) -> DataFrame:
+    """The latest staging row of each key."""
+    return latest_per_key(on_newest_dates(staging, [key], "order_date"), [key],
+                          newest_first(["order_date", "order_id"], STAGING_COLUMNS))
 
 
 def dim_customers(staging: DataFrame) -> DataFrame:
     """One row per customer from its latest order, plus the unknown member."""
     known = staging.where(~F.col("customer_id").eqNullSafe(UNKNOWN_MEMBER[0]))
-    latest = latest_per_key(known, ["customer_id"], _latest()).select(*schemas.columns(schemas.DIM_CUSTOMERS))
+    latest = _latest_rows(known, "customer_id").select(*schemas.columns(schemas.DIM_CUSTOMERS))
     spark = staging.sparkSession
     member = spark.createDataFrame([(*UNKNOWN_MEMBER, None, None, None)], schemas.DIM_CUSTOMERS)
     return latest.unionByName(member)
@@ -60,14 +62,14 @@ def dim_customers(staging: DataFrame) -> DataFrame:
 def dim_products(staging: DataFrame) -> DataFrame:
     """One row per product: attributes of its latest order, price of its latest priced order.
 
-    Both picks are maxima over row structs, computed in one partial aggregate:
-    a struct compares field by field with null lowest, which is "newest first,
+    Both picks are maxima over row structs, computed in one partial aggregate over
+    the rows of each product's newest dates: a struct compares field by field with null lowest, which is "newest first,
     nulls last".
     """
     order_fields = ["order_date", "order_id", *[c for c in STAGING_COLUMNS if c not in ("order_date", "order_id")]]
     row = F.struct(*[F.col(c) for c in order_fields])
     picked = (
-        staging.where(F.col("product_id").isNotNull())
+        on_newest_dates(staging, ["product_id"], "order_date", [F.col("unit_price").isNotNull()])
         .groupBy("product_id")
         .agg(
             F.max(row).alias("_latest"),
@@ -103,7 +105,7 @@ def add_placeholder_products(products: DataFrame, lines: DataFrame) -> DataFrame
 
 def dim_salesperson(staging: DataFrame) -> DataFrame:
     """One row per salesperson with the name on the latest order."""
-    return latest_per_key(staging, ["salesperson_id"], _latest()).select("salesperson_id", "salesperson_name")
+    return _latest_rows(staging, "salesperson_id").select("salesperson_id", "salesperson_name")
 
 
 def dim_dates(staging: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import dedupe as D
-from tallyhouse.plans import cleaning
+from tallyhouse.plans import cleaning, star
 from tests.compare import spark_rows
 
 
@@ -48,3 +48,22 @@ def test_quarantine_moves_only_rows_that_may_be_repeated(spark, odd):
     assert single.join(few, "order_id", "left_semi").isEmpty()
     assert spark_rows(suspects.unionByName(single)) == spark_rows(raw)
     assert suspects.count() <= raw.join(few, "order_id", "left_semi").count() * 1.01 + 5
+
+
+def test_only_rows_of_newest_dates_are_ranked(spark):
+    rows = [("a", "2024-01-01", 1), ("a", "2024-01-02", None), ("a", None, 5), ("b", None, 1), ("b", None, None),
+            ("c", "2024-03-01", 2), ("c", "2024-03-01", 3), ("c", "2024-02-01", 4), (None, "2024-05-01", 9)]
+    df = spark.createDataFrame(rows, "k string, d string, price int").withColumn("d", F.col("d").cast("date"))
+    found = lambda *when: sorted(((r.k, str(r.d), r.price) for r in D.on_newest_dates(df, ["k"], "d", when).collect()), key=str)
+    newest = [("a", "2024-01-02", None), ("b", "None", 1), ("b", "None", None), ("c", "2024-03-01", 2), ("c", "2024-03-01", 3)]
+    assert found() == sorted(newest, key=str)
+    assert found(F.col("price").isNotNull()) == sorted([*newest, ("a", "2024-01-01", 1)], key=str)
+
+
+@pytest.mark.parametrize("table", [star.dim_customers, star.dim_products, star.dim_salesperson, cleaning.latest_order_per_customer])
+def test_dimensions_rank_only_rows_of_newest_dates(spark, odd, monkeypatch, table):
+    staging = cleaning.staged(spark, odd)
+    assert "_date" in table(staging)._jdf.queryExecution().toString()
+    expected = spark_rows(table(staging))
+    monkeypatch.setattr(D, "BITMAP_WORDS", 1)  # with a bitmap this small nearly all rows are ranked
+    assert spark_rows(table(staging)) == expected
