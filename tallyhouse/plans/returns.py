@@ -8,13 +8,14 @@ would make the model expect them.
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import analytics, cleaning
@@ -24,18 +25,23 @@ from tallyhouse.sources.warehouse import snapshot
 PRIOR_LINES = 20.0  # a product's return rate starts from the mean, which weighs as much as so many lines
 
 
-def _with_product_rate(lines: DataFrame, learned: DataFrame, mean: float, groups: int) -> DataFrame:
-    """Add the return rate of each line's product among ``learned`` lines outside the line's own group.
+def _with_product_counts(lines: DataFrame, groups: int) -> DataFrame:
+    """Add the returns ``r<g>`` and lines ``n<g>`` of each line's product in every group ``g``.
 
     Returns are counted per product and group, so a popular product is a few
     rows by then.
     """
-    counts = learned.groupBy("product_id", "group").agg(F.sum("label").alias("r"), F.count(F.lit(1)).alias("n"))
+    counts = lines.groupBy("product_id", "group").agg(F.sum("label").alias("r"), F.count(F.lit(1)).alias("n"))
     per = counts.groupBy("product_id").agg(*[
-        F.sum(F.when(F.col("group") != g, F.col(c))).alias(f"{c}{g}") for g in range(groups) for c in ("r", "n")])
-    other = lambda c: F.coalesce(F.element_at(F.array(*[f"{c}{g}" for g in range(groups)]), F.col("group") + 1), F.lit(0))
-    rate = (other("r") + mean * PRIOR_LINES) / (other("n") + PRIOR_LINES)
-    return lines.join(per, "product_id", "left").select(*lines.columns, rate.alias("product_rate"))
+        F.sum(F.when(F.col("group") == g, F.col(c))).alias(f"{c}{g}") for g in range(groups) for c in ("r", "n")])
+    return lines.join(per, "product_id", "left").drop("product_id")
+
+
+def _product_rate(mean: float, held_out: int, groups: int) -> Column:
+    """The return rate of a line's product outside the line's own group and the group held out."""
+    other = lambda c: reduce(operator.add, [
+        F.when(F.col("group") != g, F.coalesce(f"{c}{g}", F.lit(0))).otherwise(0) for g in range(groups) if g != held_out], F.lit(0))
+    return (other("r") + mean * PRIOR_LINES) / (other("n") + PRIOR_LINES)
 
 
 def expected_returns(staging: DataFrame, groups: int = 3, max_iter: int = 20) -> DataFrame:
@@ -47,7 +53,12 @@ def expected_returns(staging: DataFrame, groups: int = 3, max_iter: int = 20) ->
     spark = staging.sparkSession
     lines = analytics.return_features(staging).withColumn(
         "group", F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int"))
-    lines = snapshot(lines.withColumn("label", F.coalesce("label", F.lit(0.0))), f"{work_dir(spark, 'returns')}/lines")
+    folder = work_dir(spark, "returns")
+    lines = snapshot(lines.select(
+        "customer_id", "product_id", "group", F.coalesce("label", F.lit(0.0)).alias("label"), "discount", "unit_price",
+        "total_price", "order_quantity", "payment_method", "category"), f"{folder}/lines")
+    # Every model is fitted and applied in several passes; none of them has to look up the products again.
+    lines = snapshot(_with_product_counts(lines, groups), f"{folder}/counted")
     scored = []
     for g in range(groups):
         others = lines.where(F.col("group") != g)
@@ -62,8 +73,8 @@ def expected_returns(staging: DataFrame, groups: int = 3, max_iter: int = 20) ->
             VectorAssembler(inputCols=["discount", "unit_price", "total_price", "order_quantity", "product_rate", "method", "kind"],
                             outputCol="features", handleInvalid="keep"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
-        ]).fit(_with_product_rate(others, others, mean, groups))
-        own = _with_product_rate(lines.where(F.col("group") == g), others, mean, groups)
+        ]).fit(others.withColumn("product_rate", _product_rate(mean, g, groups)))
+        own = lines.where(F.col("group") == g).withColumn("product_rate", _product_rate(mean, g, groups))
         scored.append(model.transform(own).select(
             "customer_id", "label", vector_to_array("probability")[1].alias("probability")))
     return reduce(DataFrame.unionByName, scored)

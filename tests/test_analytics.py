@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.plans import analytics as N
-from tallyhouse.plans import cleaning
+from tallyhouse.plans import cleaning, returns
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -205,3 +205,9 @@ def test_lines_without_ids_or_categories_are_kept(spark, sf0001):
     history = spark.createDataFrame([(c, t, 10.0 + t) for c in (None, "TOYS") for t in range(24)],
                                     "category string, t int, y double")
     assert {r.category for r in N.forecast_revenue(history).collect()} == {None, "TOYS"}
+
+
+@pytest.mark.parametrize("score", [returns.expected_returns])
+def test_return_models_look_up_rates_once(spark, sf0001, score):
+    plan = score(cleaning.staging(spark, sf0001), max_iter=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
