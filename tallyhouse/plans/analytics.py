@@ -26,7 +26,9 @@ from tallyhouse.functions.dates import month_index
 from tallyhouse.functions.text import standardize
 from tallyhouse.operators.components import connected_components
 from tallyhouse.plans import cleaning
+from tallyhouse.session import work_dir
 from tallyhouse.sources.tables import load
+from tallyhouse.sources.warehouse import snapshot
 
 UNKNOWN_CUSTOMER = "Unknown"
 
@@ -288,7 +290,9 @@ def return_risk(staging: DataFrame, max_iter: int = 50) -> DataFrame:
     data = return_features(staging)
     train = data.where("is_train")
     prior = train.select(F.avg("label")).first()[0] or 0.0
-    full = _with_rate(_with_rate(data, "product_id", prior), "customer_id", prior)
+    # Fitting and scoring pass over the rows many times; written once, the rates are looked up once.
+    full = snapshot(_with_rate(_with_rate(data, "product_id", prior), "customer_id", prior),
+                    f"{work_dir(staging.sparkSession, 'return_risk')}/lines")
     stages = [
         StringIndexer(inputCols=["payment_method", "category"], outputCols=["pm_i", "cat_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["pm_i", "cat_i"], outputCols=["pm_v", "cat_v"], handleInvalid="keep"),

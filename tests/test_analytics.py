@@ -207,7 +207,7 @@ def test_lines_without_ids_or_categories_are_kept(spark, sf0001):
     assert {r.category for r in N.forecast_revenue(history).collect()} == {None, "TOYS"}
 
 
-@pytest.mark.parametrize("score", [returns.expected_returns])
+@pytest.mark.parametrize("score", [N.return_risk, returns.expected_returns])
 def test_return_models_look_up_rates_once(spark, sf0001, score):
     plan = score(cleaning.staging(spark, sf0001), max_iter=1)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
