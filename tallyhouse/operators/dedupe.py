@@ -1,9 +1,9 @@
 """Deduplication and "one row per key" operators.
 
-All of them keep skewed keys cheap: counts are pre-aggregated before the
-shuffle, and top-1-per-key rankings are planned with a partial group limit on
-the map side, so a key holding a large share of the rows never ships all of
-its rows to one task.
+All of them keep skewed keys cheap: to find repeated keys only the keys
+themselves are shuffled, and top-1-per-key rankings are planned with a partial
+group limit on the map side, so a key holding a large share of the rows never
+ships all of its rows to one task.
 """
 
 from __future__ import annotations
@@ -52,14 +52,26 @@ def split_by_keys(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> tuple
     return marked.where(F.col("_may")).drop("_may"), marked.where(~F.col("_may")).drop("_may")
 
 
-def _split_repeated_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key may be on several rows, and rows whose key surely isn't."""
-    return split_by_keys(df, repeated_keys(df.where(_non_null(keys)).select(*keys), keys).select(*keys), keys)
+def _split_repeated_keys(df: DataFrame, keys: Sequence[str], source: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key may be on several rows, and rows whose key surely isn't.
+
+    Nearly all keys are single, so counting them before the shuffle would only
+    hold each of them in memory once more. Adaptive execution joins partitions
+    by their compressed size, which is tiny for keys; with a given number of
+    partitions it leaves them apart, so that no task counts too many keys.
+    """
+    found = (df if source is None else source).where(_non_null(keys)).select(*keys)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split_by_keys(df, repeated_keys(found.repartition(partitions, *keys), keys).select(*keys), keys)
 
 
-def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_repeated_keys(df: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """Remove every row whose (non-null) key occurs on more than one row.
 
+    ``source`` may name the rows that ``df`` was made from by leaving some out
+    and changing no key. Its keys are counted instead, which spares computing
+    ``df`` once more; rows are still only removed for copies in ``df``.
+
     All copies go, identical ones too. Rows with a null key component are kept.
     Only the keys are counted over all rows. Rows whose key can't be repeated
     pass through without a shuffle; the others are counted with their values,
@@ -68,21 +80,23 @@ def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     that row; keeping columns apart (not as one row struct) lets Spark prune the
     ones a consumer never reads.
     """
-    suspects, single = _split_repeated_keys(df, keys)
+    suspects, single = _split_repeated_keys(df, keys, source)
     values = [F.any_value(c).alias(c) for c in df.columns if c not in keys]
     counted = suspects.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *values)
     return single.unionByName(counted.where(F.col("_n") == 1).select(*df.columns))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], source: DataFrame | None = None) -> DataFrame:
     """Keep the first row of each key under ``order``; rows with a null key all stay.
 
+    For ``source`` see ``drop_repeated_keys``.
+
     ``order`` must be a total order over the columns for a repeatable result.
     Only rows whose key may be repeated are shuffled and ranked, planned as
     ``row_number() == 1``, which Spark turns into a partial group limit before
     the shuffle.
     """
-    suspects, single = _split_repeated_keys(df, keys)
+    suspects, single = _split_repeated_keys(df, keys, source)
     return single.unionByName(latest_per_key(suspects, keys, order))
 
 

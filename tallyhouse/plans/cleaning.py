@@ -107,9 +107,9 @@ def clean_sales(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """The staging rows for a raw delivery (steps 1-6)."""
     repaired = repaired_rows(raw)
     if cfg.duplicates == "drop_all":
-        deduped = drop_repeated_keys(repaired, ["order_id"])
+        deduped = drop_repeated_keys(repaired, ["order_id"], source=raw)
     elif cfg.duplicates == "keep_first":
-        deduped = first_per_key(repaired, ["order_id"], keep_first_order(RAW_COLUMNS))
+        deduped = first_per_key(repaired, ["order_id"], keep_first_order(RAW_COLUMNS), source=raw)
     else:
         raise ValueError(f"unknown duplicates mode {cfg.duplicates!r}")
     return standardize_text(deduped).select(*STAGING_COLUMNS)

@@ -40,6 +40,19 @@ def test_rows_with_single_keys_are_not_shuffled(keyed, keep_first):
     assert stayed >= 1790
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_copies_that_were_left_out_before_do_not_count(keyed, keep_first):
+    rows = keyed.where("id < 1950")  # keys 50-99 are single here, but not in the source
+    order = [[F.col("id")]] if keep_first else []
+    out = (D.first_per_key if keep_first else D.drop_repeated_keys)(rows, ["k"], *order, source=keyed)
+    assert sorted(r.id for r in out.collect()) == _expected(rows, keep_first)
+
+
+def test_keys_are_counted_in_partitions_that_stay_apart(keyed):
+    plan = D.drop_repeated_keys(keyed, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_quarantine_moves_only_rows_that_may_be_repeated(spark, odd):
     raw = cleaning.raw_sales(spark, odd)
     ids = raw.where("order_id is not null").select("order_id")
