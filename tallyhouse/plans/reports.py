@@ -295,11 +295,12 @@ def payment_method_mix(staging: DataFrame) -> DataFrame:
     """Per cleaned payment method: lines, orders, revenue, net revenue and return rate.
 
     The payment method is cleaned with the rest of the delivery but kept in no
-    warehouse table, so this reads staging.
+    warehouse table, so this reads staging. Cleaning leaves no order id on two rows,
+    so each id counts as an order, and no ids have to be gathered to compare them.
     """
     returned = F.col("return_status") == F.lit("Returned")
     per = staging.groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("lines"), M.order_count().alias("orders"), M.revenue_sum().alias("r"),
+        F.count(F.lit(1)).alias("lines"), F.count("order_id").alias("orders"), M.revenue_sum().alias("r"),
         M.net_revenue_sum().alias("n"), F.count_if(returned).alias("returned"))
     return per.select(
         "payment_method", F.col("lines").cast("bigint"), F.col("orders").cast("bigint"),

@@ -46,6 +46,12 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
+def test_payment_methods_gather_no_order_ids(spark):
+    plan = R.payment_method_mix(spark.createDataFrame([], schemas.STAGING))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("order_id" in line for line in exchanges)
+
+
 @pytest.fixture(scope="module")
 def tiny(spark):
     """Four lines over two multi-line orders (made up for the test)."""
